@@ -13,8 +13,8 @@
   ``C(C+1)(C+2)/6`` bounded subproblems.
 
 Launch parameters arrive as small tables (one row per run and repetition);
-they are joined with a broadcast hint only after their row count has been
-checked, so the edge side is never shuffled for them.
+the planner broadcasts them by their measured size, so the edge side is not
+shuffled for them.
 """
 
 from __future__ import annotations
@@ -28,32 +28,19 @@ from ..functions.hashing import affine_hash, color_key, edge_part
 from .graph import _by
 from .triangles import count_triangles, list_triangles
 
-# Largest parameter table that is broadcast to every task.
-PARAM_BROADCAST_ROWS = 100_000
-
-
-def small_side(df: DataFrame, max_rows: int = PARAM_BROADCAST_ROWS) -> DataFrame:
-    """Broadcast-hint ``df`` if it has at most ``max_rows`` rows.
-
-    Use it only on tables derived from the parameter tables (launches, hash
-    rows): they are tiny, but their size is checked rather than assumed,
-    and a larger one is left to the optimizer's own join choice.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def attach_params(edges: DataFrame, params: DataFrame, keys: list[str]) -> DataFrame:
     """Join per-graph parameter rows on ``keys``, or all rows to every edge.
 
-    A parameter table without the graph key (say one hash row for every
-    graph) is crossed with the edges; it is a checked-small broadcast, so
-    the edges are never shuffled for it.
+    Parameter tables (launches, hash rows) are tiny files; the planner sees
+    their size and broadcasts them under ``spark.sql.autoBroadcastJoinThreshold``,
+    and adaptive execution re-checks the real size at run time, so a large
+    table falls back to a shuffled join instead of being broadcast blindly.
+    A table without the graph key (say one hash row for every graph) is
+    crossed with the edges as a broadcast nested-loop join.
     """
-    side = small_side(params)
     if keys and all(k in params.columns for k in keys):
-        return edges.join(side, keys)
-    return edges.crossJoin(side)
+        return edges.join(params, keys)
+    return edges.crossJoin(params)
 
 
 def color_runs(launches: DataFrame, hash_coeffs: DataFrame) -> DataFrame:
@@ -65,7 +52,7 @@ def color_runs(launches: DataFrame, hash_coeffs: DataFrame) -> DataFrame:
     """
     h = hash_coeffs.select(F.col("row_id").alias("repetition"), "a", "b")
     return (launches.select("run_id", "graph_id", "colors", "repetitions")
-            .join(F.broadcast(h), F.col("repetition") < F.col("repetitions"))
+            .join(h, F.col("repetition") < F.col("repetitions"))
             .select("run_id", F.col("repetition").cast("int"), "graph_id",
                     F.col("colors").cast("int"), "a", "b"))
 
@@ -101,12 +88,25 @@ def node_color_estimates(canonical: DataFrame, runs: DataFrame,
     """``(run_keys..., by..., colors, monochromatic, estimate)`` per colouring.
 
     ``estimate = C^2 * monochromatic``; a colouring with no surviving edge
-    or no monochromatic triangle still gets its row, with 0.
+    or no monochromatic triangle still gets its row, with 0.  With ``C = 1``
+    every vertex has colour 0, so such runs share one exact count per graph
+    instead of recounting the whole graph once per repetition.
     """
     keys, rk = _by(by), list(run_keys)
-    mono = monochromatic_edges(canonical, runs.select(*rk, *keys, "colors", "a", "b"), keys)
+    multi = runs.where(F.col("colors") > 1).select(*rk, *keys, "colors", "a", "b")
+    mono = monochromatic_edges(canonical, multi, keys)
     per_color = count_triangles(mono, [*keys, *rk, "color"])
     tot = per_color.groupBy(*keys, *rk).agg(F.sum("triangles").alias("monochromatic"))
+    single = runs.where(F.col("colors") == 1)
+    if keys:
+        one = single.select(*keys).distinct()
+        whole = count_triangles(canonical.join(one, keys, "left_semi"), keys)
+        tot_one = single.select(*keys, *rk).join(whole, keys).select(
+            *keys, *rk, F.col("triangles").alias("monochromatic"))
+    else:
+        whole = count_triangles(canonical, keys)
+        tot_one = single.select(*rk).crossJoin(whole).select(*rk, F.col("triangles").alias("monochromatic"))
+    tot = tot.unionByName(tot_one)
     grid = runs.select(*rk, *keys, "colors").distinct()
     return (grid.join(tot, [*keys, *rk], "left")
             .select(*rk, *keys, "colors",

@@ -42,8 +42,7 @@ def spec_frequencies(port_freqs: DataFrame, specs: DataFrame) -> DataFrame:
     the launch table is small and joined by port, and the interval test
     runs in the same stage.
     """
-    from .coloring import small_side
-    s = small_side(specs.select("spec_id", "port", "range_lo", "range_hi"))
+    s = specs.select("spec_id", "port", "range_lo", "range_hi")
     return (port_freqs.join(s, "port")
             .where(F.col("item").between(F.col("range_lo"), F.col("range_hi")))
             .select("spec_id", "item", "freq"))

@@ -9,9 +9,10 @@ carries at most ``D * W`` partial rows per map task and launch.  Because the
 update is additive, the sketch of a union of streams is the sum of their
 sketches.
 
-Estimates join each item's ``D`` (row, bucket) probes to the cells; the cell
-table is bounded by ``D * W`` per launch and is broadcast only after that
-bound is checked.
+Estimates join each item's ``D`` (row, bucket) probes to the cells.  The cell
+table is bounded by ``D * W`` per launch, and adaptive execution measures it
+after its aggregation: a small one is broadcast to the probes, a large one is
+joined by shuffle.
 """
 
 from __future__ import annotations
@@ -20,13 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.hashing import affine_hash, sign_hash
-from .coloring import small_side
 from .frequency import WIDE, normalised
 
-# Largest total number of cells broadcast to the probe side.
-CELL_BROADCAST_LIMIT = 2_000_000
-
-
 def sketch_rows(specs: DataFrame, hash_coeffs: DataFrame, sign: str = "independent"
                 ) -> DataFrame:
     """``(spec_id, row_id, width, a, b, c3, c2, c1, c0)`` for rows ``j < depth``.
@@ -38,12 +34,12 @@ def sketch_rows(specs: DataFrame, hash_coeffs: DataFrame, sign: str = "independe
         raise ValueError("sign must be 'independent' or 'shared'")
     h = hash_coeffs.select("row_id", "a", "b", "c3", "c2", "c1", "c0")
     rows = (specs.select("spec_id", "depth", "width")
-            .join(F.broadcast(h), F.col("row_id") < F.col("depth"))
+            .join(h, F.col("row_id") < F.col("depth"))
             .select("spec_id", F.col("row_id").cast("int"), F.col("width").cast("int"),
                     "a", "b", "c3", "c2", "c1", "c0"))
     if sign == "shared":
         r0 = h.where(F.col("row_id") == 0).select(*[F.col(c).alias(c + "_0") for c in ("c3", "c2", "c1", "c0")])
-        rows = (rows.drop("c3", "c2", "c1", "c0").crossJoin(F.broadcast(r0))
+        rows = (rows.drop("c3", "c2", "c1", "c0").crossJoin(r0)
                 .select("spec_id", "row_id", "width", "a", "b",
                         *[F.col(c + "_0").alias(c) for c in ("c3", "c2", "c1", "c0")]))
     return rows
@@ -51,8 +47,7 @@ def sketch_rows(specs: DataFrame, hash_coeffs: DataFrame, sign: str = "independe
 
 def item_hash_rows(freqs: DataFrame, rows: DataFrame) -> DataFrame:
     """``(spec_id, item, row_id, bucket, sign, freq)``: each item's probes."""
-    r = small_side(rows)
-    return (freqs.join(r, "spec_id")
+    return (freqs.join(rows, "spec_id")
             .select("spec_id", "item", "row_id",
                     affine_hash(F.col("item"), F.col("a"), F.col("b"), F.col("width")).alias("bucket"),
                     sign_hash(F.col("item"), F.col("c3"), F.col("c2"), F.col("c1"), F.col("c0")).alias("sign"),
@@ -75,11 +70,6 @@ def dense_cells(cells: DataFrame, rows: DataFrame) -> DataFrame:
                     F.coalesce("counter", F.lit(0)).cast("long").alias("counter")))
 
 
-def _cells_side(cells: DataFrame, rows: DataFrame) -> DataFrame:
-    total = rows.agg(F.sum(F.col("width").cast("long"))).first()[0] or 0
-    return F.broadcast(cells) if total <= CELL_BROADCAST_LIMIT else cells
-
-
 def estimate_frequencies(freqs: DataFrame, cells: DataFrame, rows: DataFrame) -> DataFrame:
     """``(spec_id, item, freq, estimate)``: median over rows of sign * counter.
 
@@ -87,8 +77,7 @@ def estimate_frequencies(freqs: DataFrame, cells: DataFrame, rows: DataFrame) ->
     middle two, and the estimate is not clamped.
     """
     probes = item_hash_rows(freqs, rows)
-    c = _cells_side(cells, rows)
-    joined = probes.join(c, ["spec_id", "row_id", "bucket"], "left")
+    joined = probes.join(cells, ["spec_id", "row_id", "bucket"], "left")
     val = F.col("sign").cast("long") * F.coalesce(F.col("counter"), F.lit(0))
     return (joined.groupBy("spec_id", "item", "freq")
             .agg(F.median(val.cast("double")).alias("estimate")))

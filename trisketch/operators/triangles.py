@@ -53,19 +53,19 @@ def orient_by_degree(canonical: DataFrame, by: Sequence[str] | str | None = ("gr
 def _closing_candidates(canonical: DataFrame, keys: list[str]) -> DataFrame:
     """``(by..., s, t, common)``: per oriented edge, the third vertices."""
     oriented = orient_by_degree(canonical, keys)
-    lists = oriented.groupBy(*keys, "s").agg(
-        F.array_sort(F.collect_list(F.struct("dt", "t"))).alias("out"))
-    # For edge s -> out[pos], only entries ranked after it can close a
+    # One rank-sorted id array per vertex; the struct sort and the id
+    # projection run once per list, not once per edge.
+    lists = (oriented.groupBy(*keys, "s")
+             .agg(F.array_sort(F.collect_list(F.struct("dt", "t"))).alias("out"))
+             .select(*keys, "s", F.transform("out", lambda x: x["t"]).alias("ids")))
+    # For edge s -> ids[pos], only entries ranked after it can close a
     # triangle counted on this edge; shipping just that tail halves the data.
-    tails = (lists
-             .where(F.size("out") >= 2)
-             .select(*keys, "s", "out", F.posexplode("out").alias("pos", "head"))
-             .where(F.size("out") - F.col("pos") - 1 > 0)
-             .select(*keys, "s", F.col("head.t").alias("t"),
-                     F.transform(F.slice("out", F.col("pos") + 2, F.size("out") - F.col("pos") - 1),
-                                 lambda x: x["t"]).alias("tail")))
-    heads = lists.select(*keys, F.col("s").alias("t"),
-                         F.transform("out", lambda x: x["t"]).alias("out_t"))
+    n = F.size("ids")
+    tails = (lists.where(n >= 2)
+             .select(*keys, "s", "ids", F.posexplode("ids").alias("pos", "t"))
+             .where(n - F.col("pos") > 1)
+             .select(*keys, "s", "t", F.slice("ids", F.col("pos") + 2, n - F.col("pos") - 1).alias("tail")))
+    heads = lists.select(*keys, F.col("s").alias("t"), F.col("ids").alias("out_t"))
     return (tails.join(heads, [*keys, "t"])
             .select(*keys, "s", "t", F.array_intersect("tail", "out_t").alias("common")))
 

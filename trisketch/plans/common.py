@@ -28,7 +28,7 @@ def table_canonical(t: Tables) -> DataFrame:
 def file_pairs(t: Tables) -> DataFrame:
     """``(graph_id, src, dst)`` from valid lines of file-delivered graphs."""
     files = t.graphs.where(F.col("source") == "file").select("graph_id")
-    return (valid_edges(t.edge_lines).join(F.broadcast(files), "graph_id", "left_semi")
+    return (valid_edges(t.edge_lines).join(files, "graph_id", "left_semi")
             .select("graph_id", "src", "dst"))
 
 
@@ -40,11 +40,11 @@ def per_graph_runs(t: Tables, graph_ids: DataFrame, colors: int, rows: list[int]
     """``(graph_id, repetition, colors, a, b)`` for each graph and hash row."""
     h = (t.hash_coeffs.where(F.col("row_id").isin(rows))
          .select(F.col("row_id").cast("int").alias("repetition"), "a", "b"))
-    return (graph_ids.crossJoin(F.broadcast(h))
+    return (graph_ids.crossJoin(h)
             .select("graph_id", "repetition", F.lit(colors).cast("int").alias("colors"), "a", "b"))
 
 
 def launches_on(t: Tables, source: str) -> DataFrame:
     """Launch rows whose graph is registered with the given source."""
     g = t.graphs.where(F.col("source") == source).select("graph_id")
-    return t.color_runs.join(F.broadcast(g), "graph_id", "left_semi")
+    return t.color_runs.join(g, "graph_id", "left_semi")

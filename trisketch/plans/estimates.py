@@ -25,7 +25,7 @@ def vertex_colors(spark: SparkSession, data_dir: str) -> DataFrame:
     verts = (e.where(F.col("src").isNotNull()).select("graph_id", F.col("src").alias("vertex"))
              .unionByName(e.where(F.col("dst").isNotNull()).select("graph_id", F.col("dst").alias("vertex")))
              .distinct())
-    h = col.small_side(t.hash_coeffs.where(F.col("row_id") == 0).select("a", "b"))
+    h = (t.hash_coeffs.where(F.col("row_id") == 0).select("a", "b"))
     return (verts.crossJoin(h)
             .select("graph_id", "vertex",
                     affine_hash(F.col("vertex"), F.col("a"), F.col("b"), DEFAULT_COLORS).alias("color")))
@@ -44,7 +44,7 @@ def color_class_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vertices and monochromatic edges per colour class."""
     t = Tables(spark, data_dir)
     canon = table_canonical(t)
-    h = col.small_side(t.hash_coeffs.where(F.col("row_id") == 0).select("a", "b"))
+    h = (t.hash_coeffs.where(F.col("row_id") == 0).select("a", "b"))
     ends = (canon.select("graph_id", F.col("u").alias("x"))
             .unionByName(canon.select("graph_id", F.col("v").alias("x"))).distinct())
     vc = (ends.crossJoin(h).select("graph_id", affine_hash(F.col("x"), F.col("a"), F.col("b"),
@@ -177,7 +177,7 @@ def color_count_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     h = (t.hash_coeffs.where(F.col("row_id").isin(list(SWEEP_ROWS)))
          .select(F.col("row_id").cast("int").alias("repetition"), "a", "b"))
     cs = spark.createDataFrame([(c,) for c in SWEEP_COLORS], "colors int")
-    runs = ids.crossJoin(F.broadcast(cs)).crossJoin(F.broadcast(h)).select(
+    runs = ids.crossJoin(cs).crossJoin(h).select(
         "graph_id", F.col("colors").alias("run_id"), "repetition", "colors", "a", "b")
     est = col.node_color_estimates(canon, runs)
     med = col.median_estimate(est, ["graph_id", "run_id"]).withColumnRenamed("estimate", "median_estimate")
@@ -213,7 +213,7 @@ def exact_by_color_triples(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     launches = launches_on(t, "table").where(F.col("exact_flag") != 0)
     h = t.hash_coeffs.where(F.col("row_id") == 0).select("a", "b")
-    runs = launches.select("run_id", "graph_id", "colors").crossJoin(F.broadcast(h))
+    runs = launches.select("run_id", "graph_id", "colors").crossJoin(h)
     canon = table_canonical(t)
     loads = col.color_triple_loads(canon, runs)
     load_stats = loads.groupBy("run_id").agg(F.count(F.lit(1)).alias("n_keys"),
@@ -232,7 +232,7 @@ def _report(launches: DataFrame, pairs: DataFrame, t: Tables) -> DataFrame:
     n_edges = pairs.groupBy("graph_id").agg(F.count(F.lit(1)).alias("n_edges"))
     canon = g.canonical_edges(pairs)
     exact_ids = launches.where(F.col("exact_flag") != 0).select("graph_id").distinct()
-    exact = tr.count_triangles(canon.join(F.broadcast(exact_ids), "graph_id", "left_semi"))
+    exact = tr.count_triangles(canon.join(exact_ids, "graph_id", "left_semi"))
     est_launches = launches.where(F.col("exact_flag") == 0)
     med = _median_estimates(t, canon, est_launches).withColumnRenamed("estimate", "median")
     method = F.when(F.col("exact_flag") == 0, F.lit("estimate")).otherwise(F.lit("exact"))

@@ -50,7 +50,7 @@ def edge_file_quality(spark: SparkSession, data_dir: str, target: str | None = N
 def _file_graph_pairs(t: Tables) -> tuple[DataFrame, DataFrame]:
     launches = launches_on(t, "file")
     ids = launches.select("graph_id").distinct()
-    lines = t.edge_lines.join(F.broadcast(ids), "graph_id", "left_semi")
+    lines = t.edge_lines.join(ids, "graph_id", "left_semi")
     pairs = ef.valid_edges(lines).select("graph_id", "src", "dst")
     return launches, pairs
 

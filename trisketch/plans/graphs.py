@@ -54,7 +54,7 @@ def unregistered_graph_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     rows = t.edges.groupBy("graph_id").agg(F.count(F.lit(1)).alias("n_rows"))
     cat = t.graphs.select("graph_id", "source")
-    j = rows.join(F.broadcast(cat), "graph_id", "left")
+    j = rows.join(cat, "graph_id", "left")
     problem = (F.when(F.col("source").isNull(), F.lit("unregistered"))
                .when(F.col("source") != "table", F.lit("wrong_source")))
     return (j.select("graph_id", problem.alias("problem"), "n_rows")
@@ -123,7 +123,7 @@ def graph_catalog_report(spark: SparkSession, data_dir: str) -> DataFrame:
     cat = t.graphs.select("graph_id", "name", "source")
     file_ids = cat.where(F.col("source") == "file").select("graph_id")
     table_pairs = (t.edges.where(F.col("src").isNotNull() & F.col("dst").isNotNull())
-                   .join(F.broadcast(file_ids), "graph_id", "left_anti")
+                   .join(file_ids, "graph_id", "left_anti")
                    .select("graph_id", "src", "dst"))
     pairs = table_pairs.unionByName(file_pairs(t))
     n_rows = pairs.groupBy("graph_id").agg(F.count(F.lit(1)).alias("n_edge_rows"))
@@ -132,7 +132,7 @@ def graph_catalog_report(spark: SparkSession, data_dir: str) -> DataFrame:
     deg = g.vertex_degrees(canon).groupBy("graph_id").agg(
         F.count(F.lit(1)).alias("n_vertices"), F.max("degree").alias("max_degree"))
     tri = tr.count_triangles(canon)
-    unreg = (edge_graph_ids(t).join(F.broadcast(cat.select("graph_id")), "graph_id", "left_anti")
+    unreg = (edge_graph_ids(t).join(cat.select("graph_id"), "graph_id", "left_anti")
              .select("graph_id", F.lit(None).cast("string").alias("name"),
                      F.lit(None).cast("string").alias("source")))
     rows = cat.unionByName(unreg)

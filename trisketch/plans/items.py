@@ -83,7 +83,7 @@ def exact_f2(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _top(freqs: DataFrame, specs: DataFrame) -> DataFrame:
-    k = F.broadcast(specs.select("spec_id", "top_k"))
+    k = specs.select("spec_id", "top_k")
     return fq.ranked_top_k(freqs.join(k, "spec_id"), "top_k", "spec_id", _k_max(specs))
 
 
@@ -204,7 +204,7 @@ def stream_batch_admission(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the stop rule admits each batch of each thresholded launch."""
     t = Tables(spark, data_dir)
     specs = t.sketch_specs.where(F.col("max_items").isNotNull()).select("spec_id", "port", "max_items")
-    b = _batch_items(t).join(F.broadcast(specs), "port")
+    b = _batch_items(t).join(specs, "port")
     w = Window.partitionBy("spec_id").orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)
     before = F.coalesce(F.sum("n_items").over(w), F.lit(0)).cast("long")
     return (b.select("spec_id", "batch_id", "n_items", before.alias("items_before"), "max_items")

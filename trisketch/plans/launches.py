@@ -14,13 +14,13 @@ def launch_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     n_rows = t.hash_coeffs.agg(F.count(F.lit(1)).alias("n_hash_rows"))
     known = t.graphs.select("graph_id", F.lit(True).alias("known"))
-    tri = (t.color_runs.join(F.broadcast(known), "graph_id", "left").crossJoin(F.broadcast(n_rows))
+    tri = (t.color_runs.join(known, "graph_id", "left").crossJoin(n_rows)
            .select(F.lit("triangle").alias("kind"), F.col("run_id").alias("id"),
                    F.when(F.col("known").isNull(), F.lit("unknown_graph"))
                    .when(~F.col("colors").between(1, PRIME), F.lit("bad_colors"))
                    .when(~F.col("repetitions").between(F.lit(1), F.col("n_hash_rows")), F.lit("bad_repetitions"))
                    .alias("problem")))
-    sk = (t.sketch_specs.crossJoin(F.broadcast(n_rows))
+    sk = (t.sketch_specs.crossJoin(n_rows)
           .select(F.lit("sketch").alias("kind"), F.col("spec_id").alias("id"),
                   F.when(~F.col("depth").between(F.lit(1), F.col("n_hash_rows")), F.lit("bad_depth"))
                   .when(~F.col("width").between(1, PRIME), F.lit("bad_width"))

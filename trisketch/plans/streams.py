@@ -116,7 +116,7 @@ def stream_sketch_report(spark: SparkSession, data_dir: str, work_dir: str | Non
     summary = _accepted_summary(specs, state)
     freqs, cells = state["freqs"], state["cells"]
     est = sk.estimate_frequencies(freqs, cells, rows)
-    k = F.broadcast(specs.select("spec_id", "top_k"))
+    k = specs.select("spec_id", "top_k")
     k_max = int(specs.agg(F.max("top_k")).first()[0] or 0)
     top = fq.ranked_top_k(freqs.join(k, "spec_id"), "top_k", "spec_id", k_max)
     err = sk.top_k_error(top, est, specs)
@@ -132,7 +132,7 @@ def stream_top_k_report(spark: SparkSession, data_dir: str, work_dir: str | None
     specs = Tables(spark, data_dir).sketch_specs
     state, rows = _bounded(spark, data_dir, "stream-top-k", specs, True, work_dir)
     freqs, cells = state["freqs"], state["cells"]
-    k = F.broadcast(specs.select("spec_id", "top_k"))
+    k = specs.select("spec_id", "top_k")
     k_max = int(specs.agg(F.max("top_k")).first()[0] or 0)
     top = fq.ranked_top_k(freqs.join(k, "spec_id"), "top_k", "spec_id", k_max)
     est = sk.estimate_frequencies(top.select("spec_id", "item", "freq"), cells, rows)

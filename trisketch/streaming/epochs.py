@@ -46,7 +46,7 @@ def read_epochs(spark: SparkSession, root: str, table: str, schema: str,
         .parquet(base)
     done = spark.read.option("basePath", commits).schema("epoch_marker bigint, epoch bigint") \
         .parquet(commits).select("epoch").distinct()
-    df = df.join(F.broadcast(done), "epoch", "left_semi")
+    df = df.join(done, "epoch", "left_semi")
     if before is not None:
         df = df.where(F.col("epoch") < F.lit(int(before)))
     return df

@@ -99,7 +99,7 @@ def read_running_lengths(spark: SparkSession, root: str) -> DataFrame:
 
 def _launch_items(stream: DataFrame, specs: DataFrame) -> DataFrame:
     p = parse_items(stream).where(F.col("item").isNotNull())
-    s = F.broadcast(specs.select("spec_id", "port", "range_lo", "range_hi"))
+    s = specs.select("spec_id", "port", "range_lo", "range_hi")
     return (p.join(s, "port")
             .where(F.col("item").between(F.col("range_lo"), F.col("range_hi")))
             .select("spec_id", "item"))
@@ -139,7 +139,7 @@ def running_sketch(stream: DataFrame, specs: DataFrame, rows: DataFrame, root: s
     spark = stream.sparkSession
     guard_state(spark, checkpoint, sketch_params(spark, rows))
     items = _launch_items(stream, specs)
-    probes = items.join(F.broadcast(rows), "spec_id").select(
+    probes = items.join(rows, "spec_id").select(
         "spec_id", "row_id",
         affine_hash(F.col("item"), F.col("a"), F.col("b"), F.col("width")).alias("bucket"),
         sign_hash(F.col("item"), F.col("c3"), F.col("c2"), F.col("c1"), F.col("c0")).alias("sign"))
@@ -205,14 +205,14 @@ class _BoundedSink:
             bounds = spark.createDataFrame(
                 [(x["spec_id"], x["range_lo"], x["range_hi"]) for x in self.launches],
                 "spec_id int, range_lo bigint, range_hi bigint")
-            items = (p.join(F.broadcast(acc.select("spec_id", "port", "batch_id")), ["port", "batch_id"])
-                     .join(F.broadcast(bounds), "spec_id")
+            items = (p.join(acc.select("spec_id", "port", "batch_id"), ["port", "batch_id"])
+                     .join(bounds, "spec_id")
                      .where(F.col("item").between(F.col("range_lo"), F.col("range_hi"))))
             freqs = items.groupBy("spec_id", "item").agg(F.count(F.lit(1)).alias("freq"))
             if self.keep_histogram:
                 write_epoch(freqs, self.root, "freqs", epoch_id)
             if self.rows is not None:
-                probes = freqs.join(F.broadcast(self.rows), "spec_id").select(
+                probes = freqs.join(self.rows, "spec_id").select(
                     "spec_id", "row_id",
                     affine_hash(F.col("item"), F.col("a"), F.col("b"), F.col("width")).alias("bucket"),
                     (sign_hash(F.col("item"), F.col("c3"), F.col("c2"), F.col("c1"), F.col("c0"))
