@@ -129,6 +129,26 @@ def color_run_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     return est.select("run_id", "repetition", "graph_id", "colors", "estimate")
 
 
+def color_run_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spread of each table-graph launch's single-run estimates around their median.
+
+    The median of repeated colourings is what makes the estimator usable; the
+    minimum, maximum and population standard deviation of the runs show how
+    far a single colouring strays.
+    """
+    t = Tables(spark, data_dir)
+    runs = _launch_runs(t, launches_on(t, "table"))
+    est = col.node_color_estimates(table_canonical(t), runs)
+    e = F.col("estimate").cast("double")
+    return (est.groupBy("run_id", "graph_id", "colors")
+            .agg(F.count(F.lit(1)).alias("repetitions"), F.min("estimate").alias("min_estimate"),
+                 F.max("estimate").alias("max_estimate"), F.median(e).alias("median_estimate"),
+                 F.stddev_pop(e).alias("stddev"))
+            .select(F.col("run_id").cast("int"), "graph_id", F.col("colors").cast("int"),
+                    F.col("repetitions").cast("int"), "min_estimate", "max_estimate",
+                    "median_estimate", "stddev"))
+
+
 def _median_estimates(t: Tables, canon: DataFrame, launches: DataFrame) -> DataFrame:
     runs = _launch_runs(t, launches)
     est = col.node_color_estimates(canon, runs)

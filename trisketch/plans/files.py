@@ -36,15 +36,13 @@ def ingest(spark: SparkSession, data_dir: str, target: str | None = None) -> dic
 def edge_file_ingest(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Content of the typed edge table after an (idempotent) ingest run."""
     paths = ingest(spark, data_dir, target)
-    return ef.read_ingested(spark, paths["edges"], ["file_name", "line_no", "graph_id", "src", "dst"])
+    return ef.read_ingested(spark, paths["edges"], "edges")
 
 
 def edge_file_quality(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Per-file line accounting, as written beside the ingested table."""
     paths = ingest(spark, data_dir, target)
-    return ef.read_ingested(spark, paths["file_report"],
-                            ["file_name", "graph_id", "n_lines", "n_valid", "n_invalid",
-                             "n_self_loops", "max_line_no"])
+    return ef.read_ingested(spark, paths["file_report"], "file_report")
 
 
 def _file_graph_pairs(t: Tables) -> tuple[DataFrame, DataFrame]:

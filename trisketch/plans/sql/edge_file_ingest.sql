@@ -13,4 +13,4 @@ lines AS (
     CASE WHEN ok1 THEN TRY_CAST(f1 AS BIGINT) END AS src,
     CASE WHEN ok2 THEN TRY_CAST(f2 AS BIGINT) END AS dst
   FROM typed)
-SELECT file_name, line_no, CAST(graph_id AS INTEGER) AS graph_id, src, dst FROM lines WHERE reason IS NULL
+SELECT file_name, line_no, graph_id, src, dst FROM lines WHERE reason IS NULL

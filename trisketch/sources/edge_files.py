@@ -15,6 +15,17 @@ from pyspark.sql import functions as F
 from ..functions.parsing import edge_line_fields
 
 EDGE_LINE_COLUMNS = ["file_name", "line_no", "graph_id", "line"]
+# Lines of one file written by one task during ingest.
+LINES_PER_WRITE_TASK = 4_000_000
+
+# Declared schemas of the ingested tables; partition columns are read back
+# with these types instead of inferred ones.
+INGESTED_SCHEMAS = {
+    "edges": "file_name string, line_no bigint, graph_id bigint, src bigint, dst bigint",
+    "quarantine": "file_name string, line_no bigint, graph_id bigint, line string, reason string",
+    "file_report": "file_name string, graph_id bigint, n_lines bigint, n_valid bigint, "
+                   "n_invalid bigint, n_self_loops bigint, max_line_no bigint",
+}
 
 
 def read_edge_text(spark: SparkSession, paths: str | list[str],
@@ -98,8 +109,11 @@ def ingest_edge_files(lines: DataFrame, target: str) -> dict[str, str]:
             .select("file_name", "line_no", "graph_id", "src", "dst"))
     bad = (p.where(F.col("reason").isNotNull())
            .select("file_name", "line_no", "graph_id", "line", "reason"))
+    # Rows are spread by file and line-number chunk, so one huge file is
+    # written by many tasks (one Parquet file each) rather than by one.
+    chunk = F.floor(F.coalesce(F.col("line_no"), F.lit(0)) / F.lit(LINES_PER_WRITE_TASK))
     for df, path in ((good, paths["edges"]), (bad, paths["quarantine"])):
-        (df.repartition("graph_id", "file_name").write
+        (df.repartition("graph_id", "file_name", chunk).write
          .option("partitionOverwriteMode", "dynamic").mode("overwrite")
          .partitionBy("graph_id", "file_name").parquet(path))
     (file_quality(lines).repartition("graph_id", "file_name").write
@@ -108,6 +122,8 @@ def ingest_edge_files(lines: DataFrame, target: str) -> dict[str, str]:
     return paths
 
 
-def read_ingested(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    """Read one ingested table back with its columns in declared order."""
-    return spark.read.parquet(path).select(*columns)
+def read_ingested(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """Read one ingested table (``edges``, ``quarantine`` or ``file_report``) back."""
+    schema = INGESTED_SCHEMAS[table]
+    columns = [c.strip().split(" ")[0] for c in schema.split(",")]
+    return spark.read.schema(schema).parquet(path).select(*columns)
