@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.hashing import affine_hash, color_key, edge_part
-from .graph import _by
+from .graph import _by, canonical_edges
 from .triangles import count_triangles, list_triangles
 
 def attach_params(edges: DataFrame, params: DataFrame, keys: list[str]) -> DataFrame:
@@ -178,21 +178,31 @@ def edge_partition_estimates(canonical: DataFrame, launches: DataFrame,
 
 def physical_partition_triangles(edges: DataFrame, parts: int,
                                  by: Sequence[str] | str = ("graph_id",),
-                                 src: str = "src", dst: str = "dst") -> DataFrame:
+                                 src: str = "src", dst: str = "dst",
+                                 partitions: int | None = None) -> DataFrame:
     """``(by..., part, triangles)`` with parts from the engine's own split.
 
-    The raw rows are spread round-robin into ``parts`` partitions and each
-    partition is counted on its own, copies of an edge possibly landing in
-    different parts.  The assignment depends on physical layout, so it is
-    materialised with a reliable checkpoint: a retried task then sees the
-    same parts instead of a fresh round-robin.
+    The raw rows are spread round-robin over ``partitions`` Spark partitions
+    (a multiple of ``parts``, by default the session's parallelism rounded
+    up), and partition ``i`` belongs to part ``i mod parts``; each part is then
+    counted on its own, copies of an edge possibly landing in different
+    parts.  Spreading over many partitions keeps the split parallel: a part
+    is a set of partitions, not one task holding ``1/parts`` of the data.
+    The assignment depends on physical layout, so it is materialised with a
+    reliable checkpoint, and a retried task sees the same parts instead of a
+    fresh round-robin.
     """
     keys = _by(by)
+    spark = edges.sparkSession
+    if partitions is None:
+        par = spark.sparkContext.defaultParallelism
+        partitions = max(parts, -(-par // parts) * parts)
+    if partitions % parts:
+        raise ValueError("partitions must be a multiple of parts")
     raw = (edges.where(F.col(src).isNotNull() & F.col(dst).isNotNull())
-           .select(*keys, src, dst).repartition(parts)
-           .withColumn("part", F.spark_partition_id()))
+           .select(*keys, src, dst).repartition(partitions)
+           .withColumn("part", F.pmod(F.spark_partition_id(), F.lit(parts))))
     raw = raw.checkpoint(eager=True)
-    from .graph import canonical_edges
     canon = canonical_edges(raw, [*keys, "part"], src, dst)
     return count_triangles(canon, [*keys, "part"])
 

@@ -26,6 +26,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import materialize
 from .graph import _by
 
 
@@ -51,13 +52,18 @@ def orient_by_degree(canonical: DataFrame, by: Sequence[str] | str | None = ("gr
 
 
 def _closing_candidates(canonical: DataFrame, keys: list[str]) -> DataFrame:
-    """``(by..., s, t, common)``: per oriented edge, the third vertices."""
-    oriented = orient_by_degree(canonical, keys)
+    """``(by..., s, t, common)``: per oriented edge, the third vertices.
+
+    The canonical edges (read by the degree count and both degree joins) and
+    the out-lists (read as tails and as heads) are each materialised once.
+    """
+    oriented = orient_by_degree(materialize(canonical), keys)
     # One rank-sorted id array per vertex; the struct sort and the id
     # projection run once per list, not once per edge.
     lists = (oriented.groupBy(*keys, "s")
              .agg(F.array_sort(F.collect_list(F.struct("dt", "t"))).alias("out"))
              .select(*keys, "s", F.transform("out", lambda x: x["t"]).alias("ids")))
+    lists = materialize(lists)
     # For edge s -> ids[pos], only entries ranked after it can close a
     # triangle counted on this edge; shipping just that tail halves the data.
     n = F.size("ids")
