@@ -54,10 +54,11 @@ def orient_by_degree(canonical: DataFrame, by: Sequence[str] | str | None = ("gr
 def _closing_candidates(canonical: DataFrame, keys: list[str]) -> DataFrame:
     """``(by..., s, t, common)``: per oriented edge, the third vertices.
 
-    The canonical edges (read by the degree count and both degree joins) and
-    the out-lists (read as tails and as heads) are each materialised once.
+    The out-lists are read twice (as tails and as heads) and are
+    materialised once; callers that reuse their edge set across several
+    jobs materialise it themselves.
     """
-    oriented = orient_by_degree(materialize(canonical), keys)
+    oriented = orient_by_degree(canonical, keys)
     # One rank-sorted id array per vertex; the struct sort and the id
     # projection run once per list, not once per edge.
     lists = (oriented.groupBy(*keys, "s")

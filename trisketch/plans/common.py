@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..operators.graph import canonical_edges
+from ..session import materialize
 from ..sources.edge_files import valid_edges
 from ..sources.tables import Tables
 
@@ -21,8 +22,13 @@ def edge_graph_ids(t: Tables) -> DataFrame:
 
 
 def table_canonical(t: Tables) -> DataFrame:
-    """Canonical edges of every graph held in the edge table."""
-    return canonical_edges(t.edges)
+    """Canonical edges of every graph held in the edge table, written once.
+
+    Most reports read the simple graph in several branches (degrees, both
+    degree joins, colourings, parts); materialising it keeps the dedup
+    shuffle of the raw rows to a single pass.
+    """
+    return materialize(canonical_edges(t.edges))
 
 
 def file_pairs(t: Tables) -> DataFrame:

@@ -9,6 +9,7 @@ from ..functions.hashing import affine_hash, draw_affine_coefficients
 from ..operators import coloring as col
 from ..operators import graph as g
 from ..operators import triangles as tr
+from ..session import materialize
 from ..sources.tables import Tables
 from .common import (DEFAULT_COLORS, DEFAULT_SALT, TRIPLE_COLORS, edge_graph_ids,
                      launches_on, per_graph_runs, table_canonical)
@@ -250,7 +251,7 @@ def exact_by_color_triples(spark: SparkSession, data_dir: str) -> DataFrame:
 def _report(launches: DataFrame, pairs: DataFrame, t: Tables) -> DataFrame:
     """Exact count or median estimate per launch, as the launch's flag asks."""
     n_edges = pairs.groupBy("graph_id").agg(F.count(F.lit(1)).alias("n_edges"))
-    canon = g.canonical_edges(pairs)
+    canon = materialize(g.canonical_edges(pairs))
     exact_ids = launches.where(F.col("exact_flag") != 0).select("graph_id").distinct()
     exact = tr.count_triangles(canon.join(exact_ids, "graph_id", "left_semi"))
     est_launches = launches.where(F.col("exact_flag") == 0)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..operators import coloring as col
 from ..operators import graph as g
-from ..session import new_work_dir
+from ..session import materialize, new_work_dir
 from ..sources import edge_files as ef
 from ..sources.tables import Tables
 from .common import launches_on
@@ -65,7 +65,7 @@ def file_triangle_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     launches, pairs = _file_graph_pairs(t)
     n_edges = pairs.groupBy("graph_id").agg(F.count(F.lit(1)).alias("n_edges"))
-    canon = g.canonical_edges(pairs)
+    canon = materialize(g.canonical_edges(pairs))
     med = _median_estimates(t, canon, launches).withColumnRenamed("estimate", "color_estimate")
     part = (col.edge_partition_estimates(canon, launches.select("run_id", "graph_id", "colors", "split_salt"))
             .select("run_id", F.col("estimate").alias("partition_estimate")))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ..operators import graph as g
 from ..operators import triangles as tr
+from ..session import materialize
 from ..sources.tables import Tables
 from .common import edge_graph_ids, file_pairs, table_canonical
 
@@ -127,7 +128,7 @@ def graph_catalog_report(spark: SparkSession, data_dir: str) -> DataFrame:
                    .select("graph_id", "src", "dst"))
     pairs = table_pairs.unionByName(file_pairs(t))
     n_rows = pairs.groupBy("graph_id").agg(F.count(F.lit(1)).alias("n_edge_rows"))
-    canon = g.canonical_edges(pairs)
+    canon = materialize(g.canonical_edges(pairs))
     n_canon = canon.groupBy("graph_id").agg(F.count(F.lit(1)).alias("n_canonical"))
     deg = g.vertex_degrees(canon).groupBy("graph_id").agg(
         F.count(F.lit(1)).alias("n_vertices"), F.max("degree").alias("max_degree"))
