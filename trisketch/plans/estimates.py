@@ -150,6 +150,42 @@ def color_run_spread(spark: SparkSession, data_dir: str) -> DataFrame:
                     "median_estimate", "stddev"))
 
 
+def _spread(est: DataFrame, estimator: str) -> DataFrame:
+    e = F.col("estimate").cast("double")
+    return (est.groupBy("run_id", "graph_id", "colors")
+            .agg(F.count(F.lit(1)).alias("repetitions"), F.min("estimate").alias("min_estimate"),
+                 F.max("estimate").alias("max_estimate"), F.median(e).alias("median_estimate"),
+                 F.stddev_pop(e).alias("stddev"))
+            .select(F.col("run_id").cast("int"), "graph_id", F.col("colors").cast("int"),
+                    F.lit(estimator).alias("estimator"), F.col("repetitions").cast("int"),
+                    "min_estimate", "max_estimate", "median_estimate", "stddev"))
+
+
+def estimator_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run-to-run spread of both estimators for every table-graph launch.
+
+    Each launch is estimated ``repetitions`` times both ways: by node colours
+    (repetition ``j`` uses hash row ``j``) and by seeded edge parts
+    (repetition ``j`` salts the split with ``split_salt + j``, so repetition 0
+    is the launch's own partition estimate).  One row per launch and
+    estimator gives the minimum, maximum, median and population standard
+    deviation of the single-run estimates.  Both estimators read the same
+    materialised edge set; the node-colour runs ship about ``1/C`` of the
+    edges per repetition, the partition runs every edge once per repetition.
+    """
+    t = Tables(spark, data_dir)
+    launches = launches_on(t, "table")
+    canon = table_canonical(t)
+    node = col.node_color_estimates(canon, _launch_runs(t, launches))
+    splits = (launches.where(F.col("repetitions") > 0)
+              .select("run_id", "graph_id", "colors", "split_salt",
+                      F.explode(F.sequence(F.lit(0), F.col("repetitions") - 1)).alias("repetition"))
+              .select("run_id", F.col("repetition").cast("int"), "graph_id", "colors",
+                      (F.col("split_salt").cast("long") + F.col("repetition")).alias("split_salt")))
+    part = col.edge_partition_estimates(canon, splits)
+    return _spread(node, "node_color").unionByName(_spread(part, "edge_partition"))
+
+
 def _median_estimates(t: Tables, canon: DataFrame, launches: DataFrame) -> DataFrame:
     runs = _launch_runs(t, launches)
     est = col.node_color_estimates(canon, runs)
