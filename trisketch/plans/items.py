@@ -174,6 +174,37 @@ def sketch_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.col("f2_exact_norm")))
 
 
+def sketch_sweep_ports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The depth-by-width sweep for every launched interval, on every port.
+
+    Each distinct ``(port, range_lo, range_hi, top_k)`` of the launch table
+    is sketched under the whole grid of depths and widths, over the whole
+    stream of its port.  Uniform, tied and skewed streams trade space for
+    accuracy very differently, which one port alone cannot show.  The grid
+    is exploded from the launch rows, so it grows with the launch table and
+    never passes through the driver; the per-port histogram is built once
+    and only its in-interval items are replicated per grid point.
+    """
+    t = Tables(spark, data_dir)
+    n = len(SWEEP_DEPTHS) * len(SWEEP_WIDTHS)
+    grid = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(d).alias("depth"), F.lit(w).alias("width"))
+                     for i, (d, w) in enumerate((d, w) for d in SWEEP_DEPTHS for w in SWEEP_WIDTHS)])
+    intervals = (t.sketch_specs.groupBy("port", "range_lo", "range_hi", "top_k")
+                 .agg(F.min("spec_id").alias("first_spec")))
+    specs = (intervals.select("*", F.explode(grid).alias("g"))
+             .select((F.col("first_spec") * n + F.col("g.i")).cast("int").alias("spec_id"), "port",
+                     F.col("g.depth").cast("int").alias("depth"), F.col("g.width").cast("int").alias("width"),
+                     "range_lo", "range_hi", "top_k", F.lit(None).cast("long").alias("max_items")))
+    freqs, rows, cells = _cells(t, specs)
+    est = sk.estimate_frequencies(freqs, cells, rows)
+    err = sk.top_k_error(_top(freqs, specs), est, specs)
+    f2 = sk.f2_report(cells, rows, fq.f2_moments(freqs, "spec_id"))
+    return (specs.join(err, "spec_id", "left").join(f2, "spec_id", "left")
+            .select("port", "range_lo", "range_hi", "top_k", "depth", "width",
+                    "avg_rel_error",
+                    F.col("f2_estimate_norm").alias("f2_est_norm"), "f2_exact_norm"))
+
+
 def sketch_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Observed items whose estimate reaches one percent of the in-interval length."""
     t = Tables(spark, data_dir)
