@@ -138,3 +138,20 @@ def stream_top_k_report(spark: SparkSession, data_dir: str, work_dir: str | None
     est = sk.estimate_frequencies(top.select("spec_id", "item", "freq"), cells, rows)
     return (top.join(est.select("spec_id", "item", "estimate"), ["spec_id", "item"])
             .select("spec_id", "rank", "item", "freq", "estimate"))
+
+
+def stream_heavy_hitters(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Heavy hitters of every launch's admitted stream.
+
+    The stream runs under each launch's stop rule, keeping the running
+    histogram and sketch cells; an observed item is reported when its sketch
+    estimate reaches one percent of the admitted in-interval length.  Only
+    the committed state is read back, so a restarted stream reports the same
+    items.
+    """
+    specs = Tables(spark, data_dir).sketch_specs
+    state, rows = _bounded(spark, data_dir, "stream-heavy", specs, True, work_dir)
+    freqs, cells = state["freqs"], state["cells"]
+    est = sk.estimate_frequencies(freqs, cells, rows)
+    return sk.heavy_hitters(est, fq.f2_moments(freqs, "spec_id")).select(
+        F.col("spec_id").cast("int"), "item", F.col("freq").cast("long"), "estimate")
