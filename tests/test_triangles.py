@@ -95,6 +95,23 @@ def test_hub_wheel_is_exact(spark):
     assert out <= 3
 
 
+def test_unbroadcast_lists_give_the_same_triangles(spark):
+    # Lists too large to broadcast go through a sort-merge join instead.
+    rnd = random.Random(5)
+    pairs = [(rnd.randrange(60), rnd.randrange(60)) for _ in range(500)] + [(-7, i) for i in range(60)]
+    canon = g.canonical_edges(edges_df(spark, pairs))
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        listed = tr.list_triangles(canon)
+        plan = listed._jdf.queryExecution().executedPlan().toString()
+        got = {(r.u, r.v, r.w) for r in listed.collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+    assert "BroadcastHashJoin" not in plan
+    assert got == brute_triangles(pairs)
+
+
 def test_grouped_counts_stay_separate(spark):
     k4 = list(itertools.combinations(range(4), 2))
     df = spark.createDataFrame([(1, a, b) for a, b in k4] + [(2, a, b) for a, b in [(0, 1), (0, 2), (1, 2)]],

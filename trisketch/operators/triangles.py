@@ -73,10 +73,40 @@ def _closing_candidates(canonical: DataFrame, keys: list[str]) -> DataFrame:
              .where(n - F.col("pos") > 1)
              .select(*keys, "s", "t", F.slice("ids", F.col("pos") + 2, n - F.col("pos") - 1).alias("tail")))
     heads = lists.select(*keys, F.col("s").alias("t"), F.col("ids").alias("out_t"))
-    return (tails.join(heads, [*keys, "t"])
+    return (_join_heads(tails, heads, lists, keys)
             .select(*keys, "s", "t", F.array_intersect("tail", "out_t").alias("common")))
 
 
+_UNITS = {"": 1, "b": 1, "k": 1 << 10, "kb": 1 << 10, "m": 1 << 20, "mb": 1 << 20,
+          "g": 1 << 30, "gb": 1 << 30, "t": 1 << 40, "tb": 1 << 40}
+
+
+def _broadcast_limit(spark) -> int:
+    """The session's broadcast threshold in bytes (negative: never broadcast)."""
+    v = str(spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760")).strip().lower()
+    num = v.rstrip("bkmgt")
+    return int(num) * _UNITS[v[len(num):]]
+
+
+def _join_heads(tails: DataFrame, heads: DataFrame, lists: DataFrame, keys: list[str]) -> DataFrame:
+    """Join each list tail to its head's out-list, broadcasting only measured lists.
+
+    The planner cannot size the tails (they come out of an explode, so its
+    estimate is the size of the lists, not of the wedges), and left to
+    itself it may broadcast them.  Instead the materialised lists are
+    measured; they are broadcast when they fit under the session's broadcast
+    threshold, and otherwise both sides are shuffled into a sort-merge join,
+    whose partitions adaptive execution splits when a hub heads many edges.
+    """
+    m = lists.agg(F.count(F.lit(1)).alias("n"), F.sum(F.size("ids")).alias("ids")).first()
+    n, ids = int(m["n"] or 0), int(m["ids"] or 0)
+    approx_bytes = 8 * ids + (24 + 8 * len(keys)) * n
+    limit = _broadcast_limit(lists.sparkSession)
+    if 0 <= approx_bytes <= limit:
+        return tails.join(F.broadcast(heads), [*keys, "t"])
+    return tails.hint("merge").join(heads, [*keys, "t"])
+
+
 def count_triangles(canonical: DataFrame, by: Sequence[str] | str | None = ("graph_id",)
                     ) -> DataFrame:
     """``(by..., triangles)`` for every group holding at least one wedge.
