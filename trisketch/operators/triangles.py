@@ -100,7 +100,9 @@ def _join_heads(tails: DataFrame, heads: DataFrame, lists: DataFrame, keys: list
     """
     m = lists.agg(F.count(F.lit(1)).alias("n"), F.sum(F.size("ids")).alias("ids")).first()
     n, ids = int(m["n"] or 0), int(m["ids"] or 0)
-    approx_bytes = 8 * ids + (24 + 8 * len(keys)) * n
+    # Row layout: null bits, one word per key and head id, the array's
+    # offset, header and null bits, then eight bytes per listed id.
+    approx_bytes = 9 * ids + (56 + 8 * len(keys)) * n
     limit = _broadcast_limit(lists.sparkSession)
     if 0 <= approx_bytes <= limit:
         return tails.join(F.broadcast(heads), [*keys, "t"])
