@@ -112,6 +112,17 @@ def test_unbroadcast_lists_give_the_same_triangles(spark):
     assert got == brute_triangles(pairs)
 
 
+def test_broadcast_threshold_units(spark):
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        for value, expected in [("10485760", 10485760), ("10485760b", 10485760), ("10MB", 10 << 20),
+                                ("64m", 64 << 20), ("1g", 1 << 30), ("-1", -1)]:
+            spark.conf.set("spark.sql.autoBroadcastJoinThreshold", value)
+            assert tr._broadcast_limit(spark) == expected
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+
+
 def test_grouped_counts_stay_separate(spark):
     k4 = list(itertools.combinations(range(4), 2))
     df = spark.createDataFrame([(1, a, b) for a, b in k4] + [(2, a, b) for a, b in [(0, 1), (0, 2), (1, 2)]],
