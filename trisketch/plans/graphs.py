@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators import components
 from ..operators import graph as g
 from ..operators import triangles as tr
 from ..session import materialize
@@ -143,3 +144,14 @@ def graph_catalog_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("graph_id", "name", "source",
                       *[F.coalesce(c, F.lit(0)).cast("long").alias(c)
                         for c in ("n_edge_rows", "n_canonical", "n_vertices", "max_degree", "triangles")])
+
+
+def connected_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vertex's component and its size, for table and file graphs alike."""
+    t = Tables(spark, data_dir)
+    files = t.graphs.where(F.col("source") == "file").select("graph_id")
+    pairs = t.edges.join(files, "graph_id", "left_anti").unionByName(file_pairs(t))
+    found = materialize(components.connected_components(pairs))
+    sizes = found.groupBy("graph_id", "component").agg(F.count(F.lit(1)).alias("n_vertices"))
+    return (found.join(materialize(sizes), ["graph_id", "component"])
+            .select("graph_id", "vertex", "component", "n_vertices"))

@@ -47,25 +47,23 @@ def build_session(master: str | None = None, app_name: str = "trisketch",
 def shared_dir(spark: SparkSession) -> str:
     """The session's checkpoint folder, creating a private one only locally.
 
-    Reads ``spark.checkpoint.dir``.  When it is unset on a local master a
-    fresh temporary folder is made and registered; on a cluster an unset
-    value is an error, because a machine-local folder would not survive the
-    loss of that machine.
+    The folder already registered with the context comes first, so streaming
+    state and checkpoints share one place; then ``spark.checkpoint.dir``.
+    When neither is set on a local master, a fresh temporary folder is made
+    and registered; on a cluster that is an error, because a machine-local
+    folder would not survive the loss of that machine.
     """
-    d = spark.conf.get("spark.checkpoint.dir", None)
+    d = (spark.sparkContext.getCheckpointDir()
+         or spark.conf.get("spark.checkpoint.dir", None))
     if not d:
-        d = spark.sparkContext.getCheckpointDir()
-    if d:
-        return d
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
-        raise RuntimeError(
-            "spark.checkpoint.dir must name a shared folder for jobs that "
-            "write intermediate tables or streaming checkpoints")
-    d = tempfile.mkdtemp(prefix="trisketch-")
-    spark.conf.set("spark.checkpoint.dir", d)
-    spark.sparkContext.setCheckpointDir(d)
-    return spark.sparkContext.getCheckpointDir() or d
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir must name a shared folder for jobs that "
+                "write intermediate tables or streaming checkpoints")
+        d = tempfile.mkdtemp(prefix="trisketch-")
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(d)
+    return d
 
 
 def new_work_dir(spark: SparkSession, name: str) -> str:
