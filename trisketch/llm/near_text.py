@@ -11,18 +11,19 @@ segments that differ in at most one bit share such an entry.  An equality join
 on the entries finds all candidates, and a bit count keeps the true ones.
 
 Copies never meet in that join: it runs on distinct fingerprints.  Entries that
-only one fingerprint has are dropped first.  An entry shared by very many is cut
-again by the same rule at shifted segment borders, which loses no link, until
-hardly any free bits are left.
+only one fingerprint has are dropped first.  Fingerprints that crowd an entry, as
+thousands of slightly edited copies do, are linked in another way, whose cost is
+linear: two of them are within ``k`` bits exactly if some value is within
+``k / 2`` bits of both, and few fingerprints can be that close to one value.
 """
 
 from __future__ import annotations
 
-from itertools import repeat
+from itertools import combinations, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -34,11 +35,8 @@ BITS = 64
 HASH_SEED = 42
 # Shingles whose bits are counted at once: bounds the memory of a long text.
 VOTE_BLOCK = 1 << 16
-# An index entry with more fingerprints than this is cut further.
+# Fingerprints in an index entry with more than this are linked by values between them.
 WIDE_ENTRY = 256
-# Shifts of the segment borders, in order; after the last one an entry fixes
-# all but about ten bits.
-SHIFTS = (0, 16, 8, 4)
 
 
 def simhash(text: bytes | None, shingle_words: int = 3) -> int:
@@ -73,49 +71,48 @@ def fingerprints(docs: DataFrame, keys: list[str], text_col: str = "text",
     return rows.mapInArrow(run, schema)
 
 
-def _entries(fp: str, max_bits: int, shift: int):
-    """Array of index entries of a fingerprint: one per segment and left-out bit."""
+def _signed(bits: int) -> Column:
+    return F.lit(bits - (1 << BITS) if bits >> (BITS - 1) else bits).cast("long")
+
+
+def _segment_entries(fp: Column, max_bits: int) -> Column:
+    """Array of index entries: for each segment and bit of it, the segment without that bit."""
     n = max_bits // 2 + 1
-    bits = F.col(fp)
-    if shift:
-        bits = F.shiftleft(bits, shift).bitwiseOR(F.shiftrightunsigned(bits, BITS - shift))
     borders = [BITS * i // n for i in range(n + 1)]
-    out = []
-    for lo, hi in zip(borders, borders[1:]):
-        segment = ((1 << hi) - 1) ^ ((1 << lo) - 1)
-        for bit in range(lo, hi):
-            mask = segment & ~(1 << bit)
-            signed = mask - (1 << BITS) if mask >> (BITS - 1) else mask
-            out.append(F.xxhash64(F.lit(shift * BITS + bit), bits.bitwiseAND(F.lit(signed))))
-    return F.array(*out)
+    return F.array(*(
+        F.xxhash64(F.lit(bit), fp.bitwiseAND(_signed((1 << hi) - (1 << lo) - (1 << bit))))
+        for lo, hi in zip(borders, borders[1:]) for bit in range(lo, hi)))
+
+
+def _values_between(fp: Column, max_bits: int) -> Column:
+    """Array of all values within half of ``max_bits``, rounded up, of a fingerprint."""
+    flips = range(-(-max_bits // 2) + 1)
+    return F.array(*(fp.bitwiseXOR(_signed(sum(1 << b for b in bits)))
+                     for n in flips for bits in combinations(range(BITS), n)))
+
+
+def _pairs(entries: DataFrame, max_bits: int) -> DataFrame:
+    """Fingerprints that share an entry and are within ``max_bits``."""
+    a = entries.select("entry", F.col("fingerprint").alias("u"))
+    b = entries.select("entry", F.col("fingerprint").alias("v"))
+    near = F.bit_count(F.col("u").bitwiseXOR(F.col("v"))) <= max_bits
+    return a.join(b, "entry").where((F.col("u") < F.col("v")) & near).select("u", "v")
 
 
 def close_fingerprints(fps: DataFrame, max_bits: int = 2) -> DataFrame:
     """``(u, v)`` with ``u < v``: all pairs of distinct fingerprints within ``max_bits``.
 
-    ``fps`` has one row per distinct ``fingerprint``.
+    ``fps`` has one row per distinct ``fingerprint``.  Entries are hashed; a
+    chance collision only adds a candidate, which the bit count rejects.
     """
-    rest = fps.select("fingerprint", F.lit(0).cast("long").alias("entry"))
-    found = None
-    for shift in SHIFTS:
-        # The entry is hashed with the one it refines; a chance collision of
-        # the hash only adds a candidate, which the bit count rejects.
-        cut = rest.select("fingerprint", "entry", F.explode(_entries("fingerprint", max_bits, shift)).alias("e"))
-        cut = cut.select("fingerprint", F.xxhash64("entry", "e").alias("entry"))
-        shared = materialize(cut
-                             .withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("entry")))
-                             .where(F.col("n") > 1))
-        last = shift == SHIFTS[-1]
-        narrow = shared if last else shared.where(F.col("n") <= WIDE_ENTRY)
-        a = narrow.select("entry", F.col("fingerprint").alias("u"))
-        b = narrow.select("entry", F.col("fingerprint").alias("v"))
-        pairs = (a.join(b, "entry")
-                 .where((F.col("u") < F.col("v")) & (F.bit_count(F.col("u").bitwiseXOR(F.col("v"))) <= max_bits))
-                 .select("u", "v"))
-        found = pairs if found is None else found.unionByName(pairs)
-        rest = shared.where(F.col("n") > WIDE_ENTRY).select("fingerprint", "entry")
-        if last or rest.isEmpty():
-            return found.distinct()
+    fp = F.col("fingerprint")
+    shared = materialize(fps.select(fp, F.explode(_segment_entries(fp, max_bits)).alias("entry"))
+                         .withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("entry")))
+                         .where("n > 1"))
+    narrow = shared.where(F.col("n") <= WIDE_ENTRY)
+    crowded = shared.where(F.col("n") > WIDE_ENTRY).select(fp).distinct()
+    between = crowded.select(fp, F.explode(_values_between(fp, max_bits)).alias("entry"))
+    return _pairs(narrow, max_bits).unionByName(_pairs(between, max_bits)).distinct()
 
 
 def near_duplicates(docs: DataFrame, keys: list[str], text_col: str = "text",
