@@ -39,7 +39,7 @@ SHORT = 32
 # A key with more different stretches than this is split by window.
 WIDE_KEY = 20_000
 # Text sorted at once by a task, if no single key has more.
-SORT_BYTES = 1 << 21
+SORT_BYTES = 1 << 18
 
 
 def _mix(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -94,40 +94,69 @@ def stretches(text: bytes, length: int = LENGTH) -> tuple[np.ndarray, np.ndarray
     return key, first, last, np.isin(key, twice) if len(twice) else np.zeros(len(key), bool)
 
 
-def _less(among: np.ndarray, x: np.ndarray) -> np.ndarray:
-    """How many elements of ``among`` are less than each of ``x``."""
-    return np.searchsorted(np.sort(among), x)
+def _names(keys: np.ndarray, limit: int) -> tuple[np.ndarray, int]:
+    """Dense ranks from 0 of ``keys``, which are below ``limit``, and how many there are."""
+    if limit <= 8 * len(keys) + 1024:
+        seen = np.zeros(limit, dtype=np.int64)
+        seen[keys] = 1
+        np.cumsum(seen, out=seen)
+        return seen[keys] - 1, int(seen[-1])
+    order = np.argsort(keys)
+    in_order = keys[order]
+    new = np.ones(len(keys), dtype=np.int64)
+    new[1:] = in_order[1:] != in_order[:-1]
+    out = np.empty_like(keys)
+    out[order] = np.cumsum(new) - 1
+    return out, int(new.sum())
+
+
+def _merge(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How many of ``b`` are less than each of ``a``, and how many of ``a`` than each of ``b``."""
+    both = np.concatenate([a, b])
+    order = np.argsort(both)
+    in_order = both[order]
+    new = np.ones(len(both), dtype=bool)
+    new[1:] = in_order[1:] != in_order[:-1]
+    start = np.flatnonzero(new)[np.cumsum(new) - 1]
+    from_a = np.concatenate([[0], np.cumsum(order < len(a))])[start]
+    less = np.empty((2, len(both)), dtype=np.int64)
+    less[0, order], less[1, order] = start - from_a, from_a
+    return less[0, :len(a)], less[1, len(a):]
+
+
+def _less(x: np.ndarray) -> np.ndarray:
+    """How many elements of ``x``, small non-negative integers, are less than each."""
+    count = np.bincount(x)
+    return (np.cumsum(count) - count)[x]
 
 
 def prefix_ranks(text: np.ndarray, depth: int) -> np.ndarray:
     """Ranks of all suffixes of ``text`` (integers from 1), in order at least by their first ``depth`` symbols."""
     n = len(text)
-    base = int(text.max(initial=0)) + 1
-    t = np.concatenate([text, np.zeros(3, dtype=np.int64)])
-    cover = np.concatenate([np.arange(1, n + 1, 3), np.arange(2, n + 1, 3)])
-    _, pair = np.unique(t[cover] * base + t[cover + 1], return_inverse=True)
-    triples, name = np.unique(pair * base + t[np.minimum(cover + 2, n)], return_inverse=True)
-    name = name + 1
-    if depth > 3 and len(triples) < len(cover):
+    t = np.zeros(n + 3, dtype=np.int64)
+    t[:n], base = _names(text, int(text.max(initial=0)) + 1)
+    t[:n] += 1
+    base += 1
+    pair, pairs = _names(t[:-1] * base + t[1:], base * base)
+    one, two, rest = np.arange(1, n + 1, 3), np.arange(2, n + 1, 3), np.arange(0, n, 3)
+    cover = np.concatenate([one, two])
+    name, triples = _names(pair[cover] * base + t[np.minimum(cover + 2, n)], pairs * base)
+    if depth > 3 and triples < len(cover):
         # The names of every third position spell the text again, three symbols at a time.
-        name = prefix_ranks(name, -(-depth // 3) + 1)
+        name = prefix_ranks(name + 1, -(-depth // 3) + 1) - 1
     rank = np.zeros(n + 3, dtype=np.int64)
-    rank[cover] = name
+    rank[cover] = name + 1
     top = int(rank.max()) + 1
-    one, two, rest = np.arange(1, n, 3), np.arange(2, n, 3), np.arange(0, n, 3)
-
-    def by_one(i):
-        return t[i] * top + rank[i + 1]
-
+    one, two = one[one < n], two[two < n]
     # Merge: a remaining suffix is one symbol before a sorted one, and two before another.
-    _, pairs = np.unique(np.concatenate([t[two] * base + t[two + 1], t[rest] * base + t[rest + 1]]),
-                         return_inverse=True)
-    two_key, rest_key = pairs[:len(two)] * top + rank[two + 2], pairs[len(two):] * top + rank[rest + 2]
-    out = np.zeros(n, dtype=np.int64)
-    sorted_ranks = np.concatenate([rank[one], rank[two]])
-    out[one] = _less(sorted_ranks, rank[one]) + _less(by_one(rest), by_one(one))
-    out[two] = _less(sorted_ranks, rank[two]) + _less(rest_key, two_key)
-    out[rest] = _less(by_one(rest), by_one(rest)) + _less(by_one(one), by_one(rest)) + _less(two_key, rest_key)
+    rest_of_one, one_of_rest = _merge(t[one] * top + rank[one + 1], t[rest] * top + rank[rest + 1])
+    rest_of_two, two_of_rest = _merge(pair[two] * top + rank[two + 2], pair[rest] * top + rank[rest + 2])
+    out = np.empty(n, dtype=np.int64)
+    among = _less(np.concatenate([rank[one], rank[two]]))
+    out[one] = among[:len(one)] + rest_of_one
+    out[two] = among[len(one):] + rest_of_two
+    own, _ = _names(t[rest] * top + rank[rest + 1], base * top)
+    out[rest] = _less(own) + one_of_rest + two_of_rest
     return out + 1
 
 
@@ -143,7 +172,7 @@ def repeated_starts(texts: list[bytes], docs: np.ndarray, starts: np.ndarray, le
     step = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
     where = np.repeat(begin, count) + step
     doc, start = np.repeat(docs, count), np.repeat(starts, count) + step
-    order = np.lexsort((start, doc, prefix_ranks(raw.astype(np.int64) + 1, length)[where]))
+    order = np.lexsort((start, doc, prefix_ranks(raw.astype(np.int64), length)[where]))
     where, doc, start = where[order], doc[order], start[order]
     window = np.lib.stride_tricks.sliding_window_view(raw, length)
     same = np.zeros(len(where), dtype=bool)
@@ -167,8 +196,14 @@ def _runs(found: np.ndarray) -> np.ndarray:
     return np.stack([found[at, 0], found[at, 1], found[np.append(at[1:], len(found)) - 1, 1]], axis=1)
 
 
+# A stretch's place in one number, since very many of them are shuffled: first
+# start, how many more follow (under 128), and two marks.
+_PLACE = ("int(place >> 9) first", "int((place >> 9) + ((place >> 2) & 127)) last",
+          "(place & 2) > 0 again", "(place & 1) > 0 inner")
+
+
 def _list_stretches(batches):
-    """Rows ``(key, body, doc, first, last, again, inner)`` of a task's documents.
+    """Rows ``(key, body, doc, place)`` of a task's documents.
 
     A stretch that the same batch has earlier needs no comparison elsewhere.  It
     is marked ``again`` and gets a key of its own, so that the copies of a
@@ -193,9 +228,9 @@ def _list_stretches(batches):
         again[order[1:]] = (key[order[1:]] == key[order[:-1]]) & (body[order[1:]] == body[order[:-1]])
         key = np.where(again, _mix(doc.astype(np.uint64), first.astype(np.uint64)), key)
         yield pa.RecordBatch.from_arrays(
-            [pa.array(x) for x in (key.view(np.int64), body.view(np.int64), doc, first.astype(np.int32),
-                                   last.astype(np.int32), again, inner)],
-            names=["key", "body", "doc", "first", "last", "again", "inner"])
+            [pa.array(x) for x in (key.view(np.int64), body.view(np.int64), doc,
+                                   first << 9 | (last - first) << 2 | again << 1 | inner)],
+            names=["key", "body", "doc", "place"])
 
 
 def _cut_texts(batches):
@@ -272,8 +307,9 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     least = F.lit(-(1 << 63)).cast("long")
     rows = docs.select(F.coalesce(F.col(id_col).cast("long"), least).alias("doc"),
                        F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text"))
-    listed = rows.mapInArrow(
-        _list_stretches, "key long, body long, doc long, first int, last int, again boolean, inner boolean")
+    # The windows below find their rows partitioned by key and add no shuffle.
+    listed = rows.mapInArrow(_list_stretches, "key long, body long, doc long, place long").repartition("key").select(
+        "key", "body", "doc", *(F.expr(e) for e in _PLACE))
     same_key = Window.partitionBy("key")
     nth = F.row_number().over(Window.partitionBy("key", "body").orderBy("doc", "first"))
     marked = (listed.withColumn("again", F.col("again") | (nth > 1))
@@ -284,7 +320,8 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             .agg(F.collect_list(F.struct("key", "first", "last", "wide")).alias("todo")))
     texts = rows.join(todo, "doc").mapInArrow(_cut_texts, "key long, doc long, start int, text binary")
     sorted_texts = texts.repartition("key").sortWithinPartitions("key")
-    found = materialize(sorted_texts.mapInArrow(_sort_suffixes, "doc long, first long, last long"))
+    # Not written in between: in one plan, both joins read one shuffle of the texts.
+    found = sorted_texts.mapInArrow(_sort_suffixes, "doc long, first long, last long")
     repeats = (marked.where("again").select("doc", F.col("first").cast("long"), F.col("last").cast("long"))
                .unionByName(found).groupBy("doc").agg(F.collect_list(F.struct("first", "last")).alias("found")))
     return (rows.join(repeats, "doc", "left")
