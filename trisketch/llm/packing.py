@@ -14,6 +14,7 @@ pieces of many groups' leftovers together, until one group is left.
 from __future__ import annotations
 
 import os
+from functools import lru_cache
 from itertools import combinations
 
 import numpy as np
@@ -26,8 +27,9 @@ from ..sources.tables import read_table
 
 GROUP_PIECES = 20_000
 FAN_IN = 64
+SEARCH_ROUNDS = 20
 # A tokenised word is remembered until so many are; then the memory starts anew.
-KNOWN_WORDS = 1_000_000
+KNOWN_WORDS = 700_000
 
 
 class WordTokenizer:
@@ -89,6 +91,12 @@ class WordTokenizer:
         return [b"".join(map(get, w)) for w in split]
 
 
+@lru_cache(maxsize=1)
+def _tokenizer(path: str) -> WordTokenizer:
+    """One tokenizer for each Python process, so that later tasks profit from the words it knows."""
+    return WordTokenizer(path)
+
+
 def token_pieces(docs: DataFrame, keys: list[str], tokenizer_path: str, length: int = 4096,
                  end_id: int = 1, text_col: str = "text") -> DataFrame:
     """``(keys..., piece, start, length, ids)``: the pieces of each tokenised row.
@@ -99,7 +107,7 @@ def token_pieces(docs: DataFrame, keys: list[str], tokenizer_path: str, length:
     rows = docs.select(*keys, F.col(text_col).cast("binary").alias("_text"))
 
     def run(batches):
-        encode = WordTokenizer(tokenizer_path)
+        encode = _tokenizer(tokenizer_path)
         end = np.array([end_id], dtype="<u4").tobytes()
         for big in batches:
             for at in range(0, big.num_rows, 500):
@@ -174,24 +182,27 @@ def _exchange(a: list[int], b: list[int], sizes: list[int], room: int) -> bool:
 
 
 def improve(bins: list[list[int]], sizes: list[int], capacity: int) -> list[list[int]]:
-    """Local search between bins with room, until none empties or the fewest possible are left."""
+    """Local search between bins with room, until none changes or the fewest possible are left.
+
+    In each round the emptiest bin gives to all others, fullest first, and then
+    each bin to the next fuller one.  ``SEARCH_ROUNDS`` bounds the effort.
+    """
     fewest = -(-sum(sizes) // capacity)
-    better = True
-    while better and len(bins) > fewest:
-        better = False
-        fill = {k: sum(sizes[i] for i in b) for k, b in enumerate(bins)}
-        order = sorted((k for k in fill if fill[k] < capacity), key=lambda k: fill[k])
-        for at, k in enumerate(order):
-            for other in reversed(order[at + 1:]):
-                if not bins[k] or fill[other] < fill[k]:
-                    break
-                if fill[other] < capacity and _exchange(bins[other], bins[k], sizes, capacity - fill[other]):
-                    fill[other] = sum(sizes[i] for i in bins[other])
+    fill = [sum(sizes[i] for i in b) for b in bins]
+    for _ in range(SEARCH_ROUNDS):
+        if len(bins) <= fewest:
+            break
+        order = sorted((k for k in range(len(bins)) if fill[k] < capacity), key=lambda k: fill[k])
+        changed = False
+        for giver, taker in [(order[0], k) for k in reversed(order[1:])] + list(zip(order, order[1:])):
+            if bins[giver] and fill[giver] <= fill[taker] < capacity and _exchange(
+                    bins[taker], bins[giver], sizes, capacity - fill[taker]):
+                changed = True
+                for k in (giver, taker):
                     fill[k] = sum(sizes[i] for i in bins[k])
-                    better = True
-            if not bins[k]:
-                break
-        bins = [b for b in bins if b]
+        bins, fill = [b for b in bins if b], [n for n in fill if n]
+        if not changed:
+            break
     return bins
 
 
