@@ -66,3 +66,19 @@ def test_ingest_rerun_replaces(spark, scratch):
     ef.ingest_edge_files(other, target)
     names = {r.file_name for r in spark.read.parquet(paths["edges"]).select(F.col("file_name")).collect()}
     assert names == {"f.csv", "g.csv"}
+
+
+def test_line_separators_are_not_digits(spark):
+    from trisketch.sources.edge_files import parse_edge_lines
+    rows = [("f", i, 1, f"1,2{c}") for i, c in enumerate("\u0085\u2028\u2029")]
+    df = spark.createDataFrame(rows, "file_name string, line_no long, graph_id long, line string")
+    assert [r.reason for r in parse_edge_lines(df).collect()] == ["not_integer"] * 3
+
+
+def test_strict_scan_checks_whatever_is_read(spark):
+    from trisketch.sources.edge_files import strict_edge_scan
+    rows = [("f", 1, 1, "1,2"), ("f", 2, 1, "x")]
+    df = spark.createDataFrame(rows, "file_name string, line_no long, graph_id long, line string")
+    for read in (lambda d: d.count(), lambda d: d.select("dst").collect(), lambda d: d.limit(1).collect()):
+        with pytest.raises(ValueError, match=r"invalid edge line f:2 \(field_count\)"):
+            read(strict_edge_scan(df))

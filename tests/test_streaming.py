@@ -98,3 +98,17 @@ def test_stop_rule(spark, scratch, cap, n_batches, total, in_range, distinct, f2
     assert (m.length, m.distinct, m.f2) == (in_range, distinct, f2)
     cells = out["cells"].groupBy().agg(F.sum(F.abs("counter"))).first()[0]
     assert cells is not None
+
+
+def test_stop_rule_waits_for_the_rest_of_a_batch(spark, scratch):
+    """The crossing batch arrives in three files, each a micro-batch of its own."""
+    rows = line_rows([list(range(12)), [1]], 9000)
+    for k in range(4):
+        d = f"{scratch}/in/f{k}"
+        part = rows[12:] if k == 3 else rows[4 * k:4 * k + 4]
+        spark.createDataFrame(part, LINE_SCHEMA).coalesce(1).write.parquet(d)
+        for fn in os.listdir(d):
+            os.utime(os.path.join(d, fn), (1_700_000_000 + k, 1_700_000_000 + k))
+    launch = [r.asDict() for r in spec(spark, max_items=3).collect()]
+    jobs.bounded_launches(stream_of(spark, scratch + "/in"), launch, scratch + "/b", scratch + "/bc")
+    assert [tuple(r)[1:] for r in jobs.read_bounded(spark, scratch + "/b")["lengths"].collect()] == [(0, 12)]

@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 # ASCII white space trimmed around a token: space, tab, LF, VT, FF, CR.
 _WS = r"[ \t\n\x0B\f\r]"
-_TRIM_PATTERN = rf"^{_WS}+|{_WS}+$"
-_INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+_TRIM_PATTERN = rf"^{_WS}+|{_WS}+\z"
+_INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 
 
 def trim_ascii(c: Column) -> Column:

@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.hashing import affine_hash, color_key, edge_part
+from .frequency import require_hash_rows
 from .graph import _by, canonical_edges
 from .triangles import count_triangles, list_triangles
 
@@ -46,10 +47,10 @@ def attach_params(edges: DataFrame, params: DataFrame, keys: list[str]) -> DataF
 def color_runs(launches: DataFrame, hash_coeffs: DataFrame) -> DataFrame:
     """``(run_id, repetition, graph_id, colors, a, b)``: one row per repetition.
 
-    Repetition ``j`` of a launch uses hash row ``j``; a launch asking for more
-    repetitions than there are hash rows gets only the rows that exist, which
-    launch validation reports.
+    Repetition ``j`` of a launch uses hash row ``j``; a launch that asks for more
+    repetitions than there are hash rows is an error.
     """
+    require_hash_rows(launches, "repetitions", hash_coeffs)
     h = hash_coeffs.select(F.col("row_id").alias("repetition"), "a", "b")
     return (launches.select("run_id", "graph_id", "colors", "repetitions")
             .join(h, F.col("repetition") < F.col("repetitions"))

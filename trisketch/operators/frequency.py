@@ -28,6 +28,14 @@ def item_frequencies(items: DataFrame, by: Sequence[str] | str | None = None,
             .groupBy(*keys, item).agg(w.cast("long").alias("freq")))
 
 
+def require_hash_rows(launches: DataFrame, wanted: str, hash_coeffs: DataFrame) -> None:
+    """Fail if a launch's ``wanted`` column asks for more hash rows than there are."""
+    most = launches.agg(F.max(wanted)).first()[0] or 0
+    there = hash_coeffs.where(F.col("row_id").between(0, int(most) - 1)).select("row_id").distinct().count()
+    if most > there:
+        raise ValueError(f"a launch asks for {wanted} = {most}, but only {there} of these hash rows exist")
+
+
 def in_interval(df: DataFrame, lo: str | int, hi: str | int, item: str = "item") -> DataFrame:
     """Keep ``lo <= item <= hi``, both ends inclusive."""
     lo_c = F.col(lo) if isinstance(lo, str) else F.lit(lo)

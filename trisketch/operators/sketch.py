@@ -21,17 +21,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.hashing import affine_hash, sign_hash
-from .frequency import WIDE, normalised
+from .frequency import WIDE, normalised, require_hash_rows
+
 
 def sketch_rows(specs: DataFrame, hash_coeffs: DataFrame, sign: str = "independent"
                 ) -> DataFrame:
     """``(spec_id, row_id, width, a, b, c3, c2, c1, c0)`` for rows ``j < depth``.
 
     ``sign="shared"`` gives every row the sign polynomial of hash row 0,
-    so all rows of a launch agree on an item's sign.
+    so all rows of a launch agree on an item's sign.  A depth beyond the hash rows
+    is an error.
     """
     if sign not in ("independent", "shared"):
         raise ValueError("sign must be 'independent' or 'shared'")
+    require_hash_rows(specs, "depth", hash_coeffs)
     h = hash_coeffs.select("row_id", "a", "b", "c3", "c2", "c1", "c0")
     rows = (specs.select("spec_id", "depth", "width")
             .join(h, F.col("row_id") < F.col("depth"))

@@ -40,7 +40,9 @@ def orient_by_degree(canonical: DataFrame, by: Sequence[str] | str | None = ("gr
     keys = _by(by)
     ends = (canonical.select(*keys, F.col("u").alias("x"))
             .unionByName(canonical.select(*keys, F.col("v").alias("x"))))
-    deg = ends.groupBy(*keys, "x").agg(F.count(F.lit(1)).alias("d"))
+    # Written before the joins: read back, it is shuffled afresh like the edges,
+    # and only such a join can be split where a hub's edges meet in one task.
+    deg = materialize(ends.groupBy(*keys, "x").agg(F.count(F.lit(1)).alias("d")))
     e = (canonical
          .join(deg.select(*keys, F.col("x").alias("u"), F.col("d").alias("du")), [*keys, "u"])
          .join(deg.select(*keys, F.col("x").alias("v"), F.col("d").alias("dv")), [*keys, "v"]))

@@ -101,9 +101,8 @@ def graph_transitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Wedges, triangles and global transitivity per graph."""
     t = Tables(spark, data_dir)
     canon = table_canonical(t)
-    d = F.col("degree")
     wedges = (g.vertex_degrees(canon).groupBy("graph_id")
-              .agg(F.sum(d * (d - 1) / 2).cast("long").alias("wedges")))
+              .agg(F.sum(F.expr("degree * (degree - 1) div 2")).alias("wedges")))
     tri = tr.count_triangles(canon)
     return (edge_graph_ids(t).join(wedges, "graph_id", "left").join(tri, "graph_id", "left")
             .select("graph_id",

@@ -65,17 +65,17 @@ def edge_line_rejects(lines: DataFrame) -> DataFrame:
 
 
 def strict_edge_scan(lines: DataFrame) -> DataFrame:
-    """``(file_name, line_no, src, dst)``; the job fails on any invalid line.
+    """``(file_name, line_no, src, dst)``; any invalid line is an error.
 
-    The check is part of the same projection: an invalid line raises an
-    error naming its file, line number and reason when the task reaches it,
-    so a clean input is read once and a dirty one produces no rows.
+    All lines are checked before any row is returned, so no choice of columns
+    and no limit can skip the check.  The error names file, line and reason.
     """
     p = parse_edge_lines(lines)
-    msg = F.concat(F.lit("invalid edge line "), F.col("file_name"), F.lit(":"),
-                   F.col("line_no").cast("string"), F.lit(" ("), F.col("reason"), F.lit(")"))
-    checked = F.when(F.col("reason").isNotNull(), F.raise_error(msg).cast("long")).otherwise(F.col("src"))
-    return p.select("file_name", "line_no", checked.alias("src"), "dst")
+    bad = p.where(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason").first()
+    if bad:
+        place = bad["line_no"] if bad["line_no"] is not None else repr(bad["line"])
+        raise ValueError(f"invalid edge line {bad['file_name']}:{place} ({bad['reason']})")
+    return p.select("file_name", "line_no", "src", "dst")
 
 
 def file_quality(lines: DataFrame) -> DataFrame:

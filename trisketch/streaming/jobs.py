@@ -39,7 +39,7 @@ def _parsed(df: DataFrame, epoch_id: int) -> DataFrame:
 # --- per-batch deltas -----------------------------------------------------
 
 def ingest_item_deltas(stream: DataFrame, root: str, checkpoint: str,
-                       timeout_s: float = 3600.0, should_stop=None) -> None:
+                       timeout_s: float | None = None, should_stop=None) -> None:
     """Write ``deltas`` (port, batch_id, item, n) and ``invalid`` per epoch."""
 
     def sink(df: DataFrame, epoch_id: int) -> None:
@@ -83,7 +83,7 @@ def _snapshot_sink(root: str, table: str):
 
 
 def running_lengths(stream: DataFrame, root: str, checkpoint: str,
-                    timeout_s: float = 3600.0, should_stop=None) -> None:
+                    timeout_s: float | None = None, should_stop=None) -> None:
     """Running ``(port, n_total, n_invalid)`` over the whole stream."""
     p = parse_items(stream)
     agg = p.groupBy("port").agg(F.count_if(F.col("item").isNotNull()).alias("n_total"),
@@ -106,7 +106,7 @@ def _launch_items(stream: DataFrame, specs: DataFrame) -> DataFrame:
 
 
 def running_frequencies(stream: DataFrame, specs: DataFrame, root: str, checkpoint: str,
-                        timeout_s: float = 3600.0, should_stop=None) -> None:
+                        timeout_s: float | None = None, should_stop=None) -> None:
     """Running exact histogram ``(spec_id, item, freq)``; entries never expire."""
     agg = _launch_items(stream, specs).groupBy("spec_id", "item").agg(F.count(F.lit(1)).alias("freq"))
     q = start_available_now(agg, checkpoint, _snapshot_sink(root, "freqs"), "update")
@@ -128,7 +128,7 @@ def sketch_params(spark: SparkSession, rows: DataFrame) -> dict:
 
 
 def running_sketch(stream: DataFrame, specs: DataFrame, rows: DataFrame, root: str,
-                   checkpoint: str, timeout_s: float = 3600.0, should_stop=None) -> None:
+                   checkpoint: str, timeout_s: float | None = None, should_stop=None) -> None:
     """Running Count Sketch cells ``(spec_id, row_id, bucket, counter)``.
 
     The streaming state holds one row per touched cell, at most
@@ -190,6 +190,7 @@ class _BoundedSink:
             before, last = self._admitted_before(spark, epoch_id)
             accepted: list[tuple[int, int, int, int]] = []
             all_done = True
+            newest = {port: max(b for b, _ in found) for port, found in counts.items()}
             for launch in self.launches:
                 sid, cap = launch["spec_id"], launch["max_items"]
                 total = before.get(sid, 0)
@@ -199,7 +200,10 @@ class _BoundedSink:
                     if cap is None or total < cap or last.get(sid) == batch_id:
                         accepted.append((sid, launch["port"], int(batch_id), int(n)))
                         total += n
-                if cap is None or total < cap:
+                        last[sid] = batch_id
+                # More of the crossing batch can follow in the next micro-batch,
+                # so a launch is done only when a later batch has arrived.
+                if cap is None or total < cap or newest.get(launch["port"], -1) <= last.get(sid, -1):
                     all_done = False
             acc = spark.createDataFrame(accepted, "spec_id int, port int, batch_id bigint, n_items bigint")
             bounds = spark.createDataFrame(
@@ -228,14 +232,14 @@ class _BoundedSink:
 
 def bounded_launches(stream: DataFrame, launches: list[dict], root: str, checkpoint: str,
                      rows: DataFrame | None = None, keep_histogram: bool = True,
-                     timeout_s: float = 3600.0) -> None:
+                     timeout_s: float | None = None) -> None:
     """Run the stop rule for every launch over one stream.
 
     ``launches`` are dicts with ``spec_id``, ``port``, ``range_lo``,
     ``range_hi`` and ``max_items`` (None: no threshold).  ``rows`` are the
     sketch rows of the launches (omit to keep only lengths and the
-    histogram).  The query stops as soon as every launch has crossed its
-    threshold, or when the input runs out.
+    histogram).  The query stops once every launch has crossed its threshold
+    and seen a later batch, or when the input runs out.
     """
     spark = stream.sparkSession
     params = {"launches": sorted(launches, key=lambda x: x["spec_id"]),

@@ -79,19 +79,20 @@ def guard_state(spark: SparkSession, state_dir: str, params: dict) -> None:
             f"state in {state_dir} was saved under {saved}; refusing to resume under {text}")
 
 
-def run_to_completion(query: StreamingQuery, timeout_s: float = 3600.0,
+def run_to_completion(query: StreamingQuery, timeout_s: float | None = None,
                       should_stop=None, poll_s: float = 0.2) -> None:
     """Wait until the query ends (input exhausted) or ``should_stop()`` holds.
 
-    Failures inside the query are raised here instead of being lost; a query
-    still running after ``timeout_s`` is stopped and reported.
+    Failures inside the query are raised here instead of being lost; with
+    ``timeout_s``, a query still running after so many seconds is stopped and
+    reported.
     """
-    deadline = time.monotonic() + timeout_s
+    deadline = None if timeout_s is None else time.monotonic() + timeout_s
     try:
         while query.isActive:
             if should_stop is not None and should_stop():
                 break
-            if time.monotonic() > deadline:
+            if deadline is not None and time.monotonic() > deadline:
                 raise TimeoutError(f"streaming query {query.name or query.id} did not finish")
             query.awaitTermination(poll_s)
     finally:
