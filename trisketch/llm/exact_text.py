@@ -1,7 +1,9 @@
 """Exact duplicates of whole texts by a distributed content sort.
 
 Rows are dealt to tasks by ranges of the normalised text, with borders that
-Spark samples from the data.  Each task sorts its range, spilling to disk as
+Spark samples from the data.  A border is the beginning of a text and a hash that
+orders texts which begin alike, so that the sample stays small however long the
+texts are.  Each task sorts its range, spilling to disk as
 needed, and compares neighbouring texts in full; of equal ones the row with the
 smallest or the largest identifier stays.
 
@@ -21,6 +23,8 @@ from pyspark.sql import functions as F
 from ..session import materialize
 from ..sources.tables import read_table
 
+# Characters of a text that a range border holds.
+HEAD = 32
 # Parts that the copies of one text can be split into.
 SALTS = 256
 
@@ -49,12 +53,14 @@ def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     body = ascii_lower(F.coalesce(F.col(text_col), F.lit("")))
     rows = docs.select(body.alias("body"), F.pmod(F.xxhash64(F.col(id_col)), F.lit(SALTS)).alias("salt"),
                        F.col(id_col).alias("id"))
+    rows = rows.withColumns({"head": F.substring("body", 1, HEAD), "mark": F.xxhash64("body")})
+    text = ["head", "mark", "body"]
     # Both aggregates find their rows range-partitioned by their keys already,
     # so Spark adds no further shuffle.
-    runs = (rows.repartitionByRange(parts, "body", "salt")
-            .groupBy("body", "salt").agg(best("id").alias("id"), F.count(F.lit(1)).alias("n")))
-    return (runs.repartitionByRange(parts, "body")
-            .groupBy("body").agg(best("id").alias("keep_id"), F.sum("n").alias("group_size"))
+    runs = (rows.repartitionByRange(parts, "head", "mark", "salt")
+            .groupBy(*text, "salt").agg(best("id").alias("id"), F.count(F.lit(1)).alias("n")))
+    return (runs.repartitionByRange(parts, "head", "mark")
+            .groupBy(*text).agg(best("id").alias("keep_id"), F.sum("n").alias("group_size"))
             .select(F.sha2(F.col("body").cast("binary"), 256).alias("text_sha256"), "keep_id", "group_size"))
 
 
