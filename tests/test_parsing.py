@@ -82,3 +82,33 @@ def test_strict_scan_checks_whatever_is_read(spark):
     for read in (lambda d: d.count(), lambda d: d.select("dst").collect(), lambda d: d.limit(1).collect()):
         with pytest.raises(ValueError, match=r"invalid edge line f:2 \(field_count\)"):
             read(strict_edge_scan(df))
+
+
+def delivery(spark, graph_id, *texts):
+    """A file delivered with these lines."""
+    rows = [("f.csv", i, graph_id, text) for i, text in enumerate(texts, 1)]
+    return spark.createDataFrame(rows, "file_name string, line_no long, graph_id long, line string")
+
+
+def test_redelivered_file_leaves_no_old_rows(spark, scratch):
+    def tables():
+        return [ef.read_ingested(spark, paths[t], t).count() for t in ("edges", "quarantine", "file_report")]
+
+    paths = ef.ingest_edge_files(delivery(spark, 1, "1,2", "x"), scratch + "/ingest")
+    assert tables() == [1, 1, 1]
+    ef.ingest_edge_files(delivery(spark, 1, "x", "y"), scratch + "/ingest")
+    assert tables() == [0, 2, 1]
+    ef.ingest_edge_files(delivery(spark, 2, "1,2", "2,3"), scratch + "/ingest")
+    assert tables() == [2, 0, 1]
+    assert ef.read_ingested(spark, paths["file_report"], "file_report").first().graph_id == 2
+
+
+def test_text_files_are_read_and_checked(spark, scratch):
+    with open(scratch + "/edges.csv", "w") as fh:
+        fh.write("1,2\n2, 3\n")
+    read = ef.read_edge_text(spark, scratch + "/edges.csv", 9)
+    assert sorted((r.src, r.dst) for r in ef.strict_edge_scan(read).collect()) == [(1, 2), (2, 3)]
+    with open(scratch + "/bad.csv", "w") as fh:
+        fh.write("1,2\n1;2\n")
+    with pytest.raises(ValueError, match=r"bad\.csv:'1;2'"):
+        ef.strict_edge_scan(ef.read_edge_text(spark, scratch + "/bad.csv"))

@@ -82,3 +82,8 @@ def test_ties_break_to_smaller_item(spark):
     f = freqs_of(spark, [3, 3, 1, 1, 2, 2, 5], lo=0, hi=10)
     top = fq.ranked_top_k(f, 2, "spec_id").orderBy("rank").collect()
     assert [(r.rank, r.item, r.freq) for r in top] == [(1, 1, 2), (2, 2, 2)]
+
+
+def test_second_moment_of_a_very_frequent_item(spark):
+    freqs = spark.createDataFrame([(1, 7, 4_000_000_001)], "spec_id int, item long, freq long")
+    assert int(fq.f2_moments(freqs, "spec_id").first().f2) == 4_000_000_001 ** 2

@@ -7,10 +7,9 @@
   reported estimate.
 * Edge partitioning: each canonical edge goes to one of ``C`` parts; ``C^2``
   times the triangles whose three edges share a part estimates the count.
-* Colour triples: each edge is replicated under the ``C`` sorted triples that
-  contain its end colours; counting, under each triple, only triangles whose
-  sorted vertex colours equal it gives the exact count, split into at most
-  ``C(C+1)(C+2)/6`` bounded subproblems.
+* Colour triples: every triangle belongs to the sorted triple of its vertex
+  colours, so the counts per triple add up to the exact count.  An edge is
+  needed by the ``C`` triples that contain its end colours.
 
 Launch parameters arrive as small tables (one row per run and repetition);
 the planner broadcasts them by their measured size, so the edge side is not
@@ -29,6 +28,7 @@ from .frequency import require_hash_rows
 from .graph import _by, canonical_edges
 from .triangles import count_triangles, list_triangles
 
+
 def attach_params(edges: DataFrame, params: DataFrame, keys: list[str]) -> DataFrame:
     """Join per-graph parameter rows on ``keys``, or all rows to every edge.
 
@@ -85,29 +85,32 @@ def monochromatic_edges(canonical: DataFrame, runs: DataFrame,
 
 def node_color_estimates(canonical: DataFrame, runs: DataFrame,
                          run_keys: Sequence[str] = ("run_id", "repetition"),
-                         by: Sequence[str] | str = ("graph_id",)) -> DataFrame:
+                         by: Sequence[str] | str = ("graph_id",),
+                         graphs: DataFrame | None = None, exact: DataFrame | None = None) -> DataFrame:
     """``(run_keys..., by..., colors, monochromatic, estimate)`` per colouring.
 
+    With ``graphs``, a table of graph keys, ``runs`` has no such key: each run
+    colours every graph, and edges need no join by graph.
+
     ``estimate = C^2 * monochromatic``; a colouring with no surviving edge
     or no monochromatic triangle still gets its row, with 0.  With ``C = 1``
-    every vertex has colour 0, so such runs share one exact count per graph
-    instead of recounting the whole graph once per repetition.
+    every vertex has colour 0, so such runs share one exact count per graph:
+    ``exact`` (``by...``, ``triangles``) if the caller has it already.
     """
     keys, rk = _by(by), list(run_keys)
-    multi = runs.where(F.col("colors") > 1).select(*rk, *keys, "colors", "a", "b")
-    mono = monochromatic_edges(canonical, multi, keys)
+    run_columns = [*rk, *(keys if graphs is None else []), "colors", "a", "b"]
+    mono = monochromatic_edges(canonical, runs.where(F.col("colors") > 1).select(*run_columns), keys)
+    if graphs is not None:
+        runs = graphs.crossJoin(runs)
     per_color = count_triangles(mono, [*keys, *rk, "color"])
     tot = per_color.groupBy(*keys, *rk).agg(F.sum("triangles").alias("monochromatic"))
-    single = runs.where(F.col("colors") == 1)
-    if keys:
-        one = single.select(*keys).distinct()
-        whole = count_triangles(canonical.join(one, keys, "left_semi"), keys)
-        tot_one = single.select(*keys, *rk).join(whole, keys).select(
-            *keys, *rk, F.col("triangles").alias("monochromatic"))
-    else:
-        whole = count_triangles(canonical, keys)
-        tot_one = single.select(*rk).crossJoin(whole).select(*rk, F.col("triangles").alias("monochromatic"))
-    tot = tot.unionByName(tot_one)
+    single = runs.where(F.col("colors") == 1).select(*keys, *rk)
+    if not single.isEmpty():
+        if exact is None:
+            wanted = canonical.join(single.select(*keys).distinct(), keys, "left_semi") if keys else canonical
+            exact = count_triangles(wanted, keys)
+        whole = single.join(exact, keys) if keys else single.crossJoin(exact)
+        tot = tot.unionByName(whole.select(*keys, *rk, F.col("triangles").alias("monochromatic")))
     grid = runs.select(*rk, *keys, "colors").distinct()
     return (grid.join(tot, [*keys, *rk], "left")
             .select(*rk, *keys, "colors",
@@ -118,10 +121,17 @@ def node_color_estimates(canonical: DataFrame, runs: DataFrame,
 
 def triangles_per_color(canonical: DataFrame, runs: DataFrame,
                         run_keys: Sequence[str] = (),
-                        by: Sequence[str] | str = ("graph_id",)) -> DataFrame:
-    """``(run_keys..., by..., color, triangles)`` for every colour ``0..C-1``."""
+                        by: Sequence[str] | str = ("graph_id",),
+                        graphs: DataFrame | None = None) -> DataFrame:
+    """``(run_keys..., by..., color, triangles)`` for every colour ``0..C-1``.
+
+    ``graphs`` is as in :func:`node_color_estimates`.
+    """
     keys, rk = _by(by), list(run_keys)
-    mono = monochromatic_edges(canonical, runs.select(*rk, *keys, "colors", "a", "b"), keys)
+    run_columns = [*rk, *(keys if graphs is None else []), "colors", "a", "b"]
+    mono = monochromatic_edges(canonical, runs.select(*run_columns), keys)
+    if graphs is not None:
+        runs = graphs.crossJoin(runs)
     per_color = count_triangles(mono, [*keys, *rk, "color"])
     grid = (runs.select(*rk, *keys, F.explode(F.sequence(F.lit(0), F.col("colors") - 1)).alias("color")))
     return (grid.join(per_color, [*keys, *rk, "color"], "left")
@@ -150,13 +160,20 @@ def assign_edge_parts(canonical: DataFrame, launches: DataFrame,
 
 
 def edge_partition_triangles(canonical: DataFrame, launches: DataFrame,
-                             by: Sequence[str] | str = ("graph_id",)) -> DataFrame:
-    """``(launch keys..., part, n_edges, triangles)`` for every part ``0..C-1``."""
+                             by: Sequence[str] | str = ("graph_id",),
+                             graphs: DataFrame | None = None) -> DataFrame:
+    """``(launch keys..., part, n_edges, triangles)`` for every part ``0..C-1``.
+
+    With ``graphs``, a table of graph keys, ``launches`` has no such key and
+    each launch splits every graph.
+    """
     keys = _by(by)
     lk = [c for c in launches.columns if c not in ("colors", "split_salt", *keys)]
     parted = assign_edge_parts(canonical, launches, keys)
     tri = count_triangles(parted, [*keys, *lk, "part"])
     n_e = parted.groupBy(*keys, *lk, "part").agg(F.count(F.lit(1)).alias("n_edges"))
+    if graphs is not None:
+        launches = graphs.crossJoin(launches)
     grid = launches.select(*lk, *keys, F.explode(F.sequence(F.lit(0), F.col("colors") - 1)).alias("part"))
     return (grid.join(n_e, [*keys, *lk, "part"], "left").join(tri, [*keys, *lk, "part"], "left")
             .select(*lk, *keys, F.col("part").cast("int"),
@@ -165,11 +182,14 @@ def edge_partition_triangles(canonical: DataFrame, launches: DataFrame,
 
 
 def edge_partition_estimates(canonical: DataFrame, launches: DataFrame,
-                             by: Sequence[str] | str = ("graph_id",)) -> DataFrame:
+                             by: Sequence[str] | str = ("graph_id",),
+                             graphs: DataFrame | None = None) -> DataFrame:
     """``(launch keys..., colors, estimate)``: ``C^2`` times same-part triangles."""
     keys = _by(by)
     lk = [c for c in launches.columns if c not in ("colors", "split_salt", *keys)]
-    parts = edge_partition_triangles(canonical, launches, keys)
+    parts = edge_partition_triangles(canonical, launches, keys, graphs)
+    if graphs is not None:
+        launches = graphs.crossJoin(launches)
     tot = parts.groupBy(*keys, *lk).agg(F.sum("triangles").alias("_t"))
     return (launches.select(*lk, *keys, "colors").join(tot, [*keys, *lk], "left")
             .select(*lk, *keys, "colors",
@@ -230,21 +250,21 @@ def color_triple_triangles(canonical: DataFrame, runs: DataFrame,
                            by: Sequence[str] | str = ("graph_id",)) -> DataFrame:
     """``(run keys..., c1, c2, c3, triangles)`` for keys with a triangle.
 
-    Triangles are enumerated inside each key's subgraph; a triangle counts
-    under a key only if its sorted vertex colours equal the key, so each is
-    counted once and the sum over keys is the exact count.
+    Each graph's triangles are listed once, whatever the number of runs and
+    colours, and each counts under its sorted vertex colours; so the sum over
+    keys is the exact count.
     """
     keys = _by(by)
     rk = [c for c in runs.columns if c not in ("colors", "a", "b", *keys)]
-    rep = replicate_by_color_triple(canonical, runs, keys)
-    tri = list_triangles(rep, [*keys, *rk, "c1", "c2", "c3"])
-    tri = attach_params(tri, runs, [*keys, *rk]) if rk else attach_params(tri, runs, keys)
+    if keys and all(k in runs.columns for k in keys):
+        canonical = canonical.join(runs.select(*keys).distinct(), keys, "left_semi")
+    tri = attach_params(list_triangles(canonical, keys), runs, keys)
 
     def col_of(x):
         return affine_hash(F.col(x), F.col("a"), F.col("b"), F.col("colors"))
 
     k1, k2, k3 = color_key(col_of("u"), col_of("v"), col_of("w"))
-    return (tri.where((k1 == F.col("c1")) & (k2 == F.col("c2")) & (k3 == F.col("c3")))
+    return (tri.select(*rk, *keys, k1.alias("c1"), k2.alias("c2"), k3.alias("c3"))
             .groupBy(*rk, *keys, "c1", "c2", "c3").agg(F.count(F.lit(1)).alias("triangles")))
 
 

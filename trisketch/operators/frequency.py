@@ -4,7 +4,7 @@ Items are rows of a long column; ``by`` columns name independent streams or
 launches.  Histograms are hash aggregates with a partial stage before the
 shuffle, so an item that is a third of the stream costs one partial count per
 map task.  Squares are summed in ``decimal(38, 0)`` so that a very frequent
-item cannot overflow a long before the final cast.
+item cannot overflow; the sum stays that wide.
 """
 
 from __future__ import annotations
@@ -63,7 +63,7 @@ def f2_moments(freqs: DataFrame, by: Sequence[str] | str | None = None) -> DataF
     return freqs.groupBy(*keys).agg(
         F.sum(f).cast("long").alias("length"),
         F.count(F.lit(1)).alias("distinct"),
-        F.sum(f.cast(WIDE) * f.cast(WIDE)).cast("long").alias("f2"))
+        F.sum(f.cast(WIDE) * f.cast(WIDE)).cast(WIDE).alias("f2"))
 
 
 def normalised(num: str | F.Column, length: str | F.Column) -> F.Column:

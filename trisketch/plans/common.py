@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -42,12 +44,11 @@ def hash_row(t: Tables, row_id: int = 0) -> DataFrame:
     return t.hash_coeffs.where(F.col("row_id") == row_id).select("a", "b")
 
 
-def per_graph_runs(t: Tables, graph_ids: DataFrame, colors: int, rows: list[int]) -> DataFrame:
-    """``(graph_id, repetition, colors, a, b)`` for each graph and hash row."""
-    h = (t.hash_coeffs.where(F.col("row_id").isin(rows))
-         .select(F.col("row_id").cast("int").alias("repetition"), "a", "b"))
-    return (graph_ids.crossJoin(h)
-            .select("graph_id", "repetition", F.lit(colors).cast("int").alias("colors"), "a", "b"))
+def shared_runs(t: Tables, colors: Sequence[int], rows: Sequence[int]) -> DataFrame:
+    """``(repetition, colors, a, b)``: colourings of every graph by these hash rows."""
+    return t.hash_coeffs.where(F.col("row_id").isin(list(rows))).select(
+        F.col("row_id").cast("int").alias("repetition"),
+        F.explode(F.array(*map(F.lit, colors))).alias("colors"), "a", "b")
 
 
 def launches_on(t: Tables, source: str) -> DataFrame:

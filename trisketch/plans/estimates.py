@@ -12,11 +12,7 @@ from ..operators import triangles as tr
 from ..session import materialize
 from ..sources.tables import Tables
 from .common import (DEFAULT_COLORS, DEFAULT_SALT, TRIPLE_COLORS, edge_graph_ids,
-                     launches_on, per_graph_runs, table_canonical)
-
-
-def _row0_runs(t: Tables, colors: int) -> DataFrame:
-    return per_graph_runs(t, edge_graph_ids(t), colors, [0])
+                     launches_on, shared_runs, table_canonical)
 
 
 def vertex_colors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,34 +61,36 @@ def color_class_loads(spark: SparkSession, data_dir: str) -> DataFrame:
 def node_color_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """``C^2`` times the monochromatic triangles, row 0, four colours."""
     t = Tables(spark, data_dir)
-    runs = _row0_runs(t, DEFAULT_COLORS)
-    est = col.node_color_estimates(table_canonical(t), runs, run_keys=("repetition",))
+    est = col.node_color_estimates(table_canonical(t), shared_runs(t, [DEFAULT_COLORS], [0]),
+                                   run_keys=("repetition",), graphs=edge_graph_ids(t))
     return est.select("graph_id", "estimate")
 
 
 def triangles_per_color(spark: SparkSession, data_dir: str) -> DataFrame:
     """Triangles whose three vertices share each colour, row 0, four colours."""
     t = Tables(spark, data_dir)
-    runs = _row0_runs(t, DEFAULT_COLORS).drop("repetition")
-    return col.triangles_per_color(table_canonical(t), runs).select("graph_id", "color", "triangles")
+    found = col.triangles_per_color(table_canonical(t), shared_runs(t, [DEFAULT_COLORS], [0]),
+                                    graphs=edge_graph_ids(t))
+    return found.select("graph_id", "color", "triangles")
 
 
-def _default_split(t: Tables) -> DataFrame:
-    return edge_graph_ids(t).select("graph_id", F.lit(DEFAULT_COLORS).cast("int").alias("colors"),
-                                    F.lit(DEFAULT_SALT).cast("long").alias("split_salt"))
+def _default_split(spark: SparkSession) -> DataFrame:
+    return spark.range(1).select(F.lit(DEFAULT_COLORS).alias("colors"),
+                                 F.lit(DEFAULT_SALT).cast("long").alias("split_salt"))
 
 
 def edge_partition_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Edges and same-part triangles per seeded part, four parts, salt 42."""
     t = Tables(spark, data_dir)
-    return col.edge_partition_triangles(table_canonical(t), _default_split(t)).select(
-        "graph_id", "part", "n_edges", "triangles")
+    found = col.edge_partition_triangles(table_canonical(t), _default_split(spark), graphs=edge_graph_ids(t))
+    return found.select("graph_id", "part", "n_edges", "triangles")
 
 
 def edge_partition_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """``C^2`` times the same-part triangles, four parts, salt 42."""
     t = Tables(spark, data_dir)
-    return col.edge_partition_estimates(table_canonical(t), _default_split(t)).select("graph_id", "estimate")
+    found = col.edge_partition_estimates(table_canonical(t), _default_split(spark), graphs=edge_graph_ids(t))
+    return found.select("graph_id", "estimate")
 
 
 def edge_partition_physical(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,10 +108,9 @@ def unseeded_color_estimate(spark: SparkSession, data_dir: str, seed: int | None
     """Node-colour estimate with coefficients drawn afresh on each call."""
     t = Tables(spark, data_dir)
     (a, b), = draw_affine_coefficients(1, seed)
-    runs = edge_graph_ids(t).select("graph_id", F.lit(0).alias("repetition"),
-                                    F.lit(DEFAULT_COLORS).alias("colors"),
-                                    F.lit(a).cast("long").alias("a"), F.lit(b).cast("long").alias("b"))
-    est = col.node_color_estimates(table_canonical(t), runs, run_keys=("repetition",))
+    runs = spark.range(1).select(F.lit(0).alias("repetition"), F.lit(DEFAULT_COLORS).alias("colors"),
+                                 F.lit(a).cast("long").alias("a"), F.lit(b).cast("long").alias("b"))
+    est = col.node_color_estimates(table_canonical(t), runs, run_keys=("repetition",), graphs=edge_graph_ids(t))
     return est.select("graph_id", F.lit(a).cast("long").alias("a"), F.lit(b).cast("long").alias("b"),
                       "colors", "estimate")
 
@@ -186,9 +183,9 @@ def estimator_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     return _spread(node, "node_color").unionByName(_spread(part, "edge_partition"))
 
 
-def _median_estimates(t: Tables, canon: DataFrame, launches: DataFrame) -> DataFrame:
-    runs = _launch_runs(t, launches)
-    est = col.node_color_estimates(canon, runs)
+def _median_estimates(t: Tables, canon: DataFrame, launches: DataFrame,
+                      exact: DataFrame | None = None) -> DataFrame:
+    est = col.node_color_estimates(canon, _launch_runs(t, launches), exact=exact)
     return col.median_estimate(est, ["run_id"])
 
 
@@ -210,8 +207,8 @@ def estimator_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     launches = launches_on(t, "table")
     canon = table_canonical(t)
-    exact = tr.count_triangles(canon)
-    med = _median_estimates(t, canon, launches).withColumnRenamed("estimate", "median_estimate")
+    exact = materialize(tr.count_triangles(canon))
+    med = _median_estimates(t, canon, launches, exact).withColumnRenamed("estimate", "median_estimate")
     part = (col.edge_partition_estimates(canon, launches.select("run_id", "graph_id", "colors", "split_salt"))
             .select("run_id", F.col("estimate").alias("partition_estimate")))
     return (launches.select("run_id", "graph_id")
@@ -230,15 +227,10 @@ def color_count_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median node-colour estimate against the number of colours."""
     t = Tables(spark, data_dir)
     canon = table_canonical(t)
-    ids = edge_graph_ids(t)
-    h = (t.hash_coeffs.where(F.col("row_id").isin(list(SWEEP_ROWS)))
-         .select(F.col("row_id").cast("int").alias("repetition"), "a", "b"))
-    cs = spark.createDataFrame([(c,) for c in SWEEP_COLORS], "colors int")
-    runs = ids.crossJoin(cs).crossJoin(h).select(
-        "graph_id", F.col("colors").alias("run_id"), "repetition", "colors", "a", "b")
-    est = col.node_color_estimates(canon, runs)
+    exact = materialize(tr.count_triangles(canon))
+    runs = shared_runs(t, SWEEP_COLORS, SWEEP_ROWS).withColumn("run_id", F.col("colors"))
+    est = col.node_color_estimates(canon, runs, graphs=edge_graph_ids(t), exact=exact)
     med = col.median_estimate(est, ["graph_id", "run_id"]).withColumnRenamed("estimate", "median_estimate")
-    exact = tr.count_triangles(canon)
     return (med.join(exact, "graph_id", "left")
             .select("graph_id", F.col("run_id").cast("int").alias("colors"),
                     F.coalesce("triangles", F.lit(0)).cast("long").alias("exact"), "median_estimate")

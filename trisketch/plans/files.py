@@ -45,25 +45,29 @@ def edge_file_quality(spark: SparkSession, data_dir: str, target: str | None = N
     return ef.read_ingested(spark, paths["file_report"], "file_report")
 
 
-def _file_graph_pairs(t: Tables) -> tuple[DataFrame, DataFrame]:
+def _file_graph_pairs(t: Tables, target: str | None) -> tuple[DataFrame, DataFrame]:
+    """Launches on file graphs and those graphs' edges, read through an ingest run.
+
+    The run leaves invalid lines in the quarantine table under ``target``.
+    """
     launches = launches_on(t, "file")
     ids = launches.select("graph_id").distinct()
-    lines = t.edge_lines.join(ids, "graph_id", "left_semi")
-    pairs = ef.valid_edges(lines).select("graph_id", "src", "dst")
-    return launches, pairs
+    target = target or new_work_dir(t.spark, "edge-ingest")
+    paths = ef.ingest_edge_files(t.edge_lines.join(ids, "graph_id", "left_semi"), target)
+    return launches, ef.read_ingested(t.spark, paths["edges"], "edges").select("graph_id", "src", "dst")
 
 
-def file_triangle_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def file_triangle_report(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Median estimate (flag 0) or exact count per file-graph launch."""
     t = Tables(spark, data_dir)
-    launches, pairs = _file_graph_pairs(t)
+    launches, pairs = _file_graph_pairs(t, target)
     return _report(launches, pairs, t)
 
 
-def file_triangle_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
+def file_triangle_estimates(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Median node-colour and edge-partition estimates per file-graph launch."""
     t = Tables(spark, data_dir)
-    launches, pairs = _file_graph_pairs(t)
+    launches, pairs = _file_graph_pairs(t, target)
     n_edges = pairs.groupBy("graph_id").agg(F.count(F.lit(1)).alias("n_edges"))
     canon = materialize(g.canonical_edges(pairs))
     med = _median_estimates(t, canon, launches).withColumnRenamed("estimate", "color_estimate")

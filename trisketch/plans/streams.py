@@ -30,9 +30,11 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
     return fs.exists(p) and fs.getFileStatus(p).isDirectory()
 
 
-def item_table_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None
-                      ) -> DataFrame:
-    """The item-line table as a file stream (a folder of files, or one file)."""
+def item_table_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int = 1000) -> DataFrame:
+    """The item-line table as a file stream (a folder of files, or one file).
+
+    A long history is read in micro-batches of ``max_files_per_trigger`` files.
+    """
     path = table_path(data_dir, "item_lines")
     if _is_dir(spark, path):
         return item_file_stream(spark, path, max_files_per_trigger=max_files_per_trigger)
@@ -99,14 +101,15 @@ def _accepted_summary(specs: DataFrame, state: dict[str, DataFrame]) -> DataFram
             .select("spec_id",
                     *[F.coalesce(F.col(src), F.lit(0)).cast("long").alias(dst) for src, dst in
                       (("n_batches", "n_batches"), ("n_total", "n_total"), ("length", "n_in_range"),
-                       ("distinct", "n_distinct"), ("f2", "f2"))]))
+                       ("distinct", "n_distinct"))],
+                    F.coalesce("f2", F.lit(0)).alias("f2")))
 
 
 def stream_bounded(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """What the admitted batches of each thresholded launch hold."""
     specs = Tables(spark, data_dir).sketch_specs.where(F.col("max_items").isNotNull())
     state, _ = _bounded(spark, data_dir, "stream-bounded", specs, False, work_dir)
-    return _accepted_summary(specs, state)
+    return _accepted_summary(specs, state).withColumn("f2", F.col("f2").cast("long"))
 
 
 def stream_sketch_report(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.parsing import edge_line_fields
+from ..session import materialize
+from ..streaming.runner import path_exists
 
 EDGE_LINE_COLUMNS = ["file_name", "line_no", "graph_id", "line"]
 # Lines of one file written by one task during ingest.
@@ -27,6 +29,9 @@ INGESTED_SCHEMAS = {
                    "n_invalid bigint, n_self_loops bigint, max_line_no bigint",
 }
 
+# A column that is null only in the empty row of an emptied partition.
+ALWAYS_SET = {"edges": "src", "quarantine": "reason", "file_report": "n_lines"}
+
 
 def read_edge_text(spark: SparkSession, paths: str | list[str],
                    graph_id: int | None = None) -> DataFrame:
@@ -100,11 +105,14 @@ def ingest_edge_files(lines: DataFrame, target: str) -> dict[str, str]:
     * ``file_report``: one row per file, from :func:`file_quality`.
 
     Partitions are overwritten dynamically, so rerunning a file replaces its
-    rows and leaves other files untouched; a rerun never appends copies.
+    rows and leaves other files untouched; a rerun never appends copies.  Where a
+    corrected file has no more rows for a partition it once filled, that partition
+    is overwritten with an empty row, which :func:`read_ingested` leaves out.
     Returns the three table paths.
     """
     p = parse_edge_lines(lines)
-    paths = {name: f"{target.rstrip('/')}/{name}" for name in ("edges", "quarantine", "file_report")}
+    report = materialize(file_quality(lines))
+    paths = {name: f"{target.rstrip('/')}/{name}" for name in INGESTED_SCHEMAS}
     good = (p.where(F.col("reason").isNull())
             .select("file_name", "line_no", "graph_id", "src", "dst"))
     bad = (p.where(F.col("reason").isNotNull())
@@ -112,18 +120,30 @@ def ingest_edge_files(lines: DataFrame, target: str) -> dict[str, str]:
     # Rows are spread by file and line-number chunk, so one huge file is
     # written by many tasks (one Parquet file each) rather than by one.
     chunk = F.floor(F.coalesce(F.col("line_no"), F.lit(0)) / F.lit(LINES_PER_WRITE_TASK))
-    for df, path in ((good, paths["edges"]), (bad, paths["quarantine"])):
-        (df.repartition("graph_id", "file_name", chunk).write
+    tables = {"edges": (good, report.where("n_valid > 0"), [chunk]),
+              "quarantine": (bad, report.where("n_invalid > 0"), [chunk]),
+              "file_report": (report, report, [])}
+    for name, (df, filled, spread) in tables.items():
+        if path_exists(lines.sparkSession, paths[name]):
+            emptied = _emptied_partitions(lines.sparkSession, paths[name], name, report, filled)
+            df = df.unionByName(emptied, allowMissingColumns=True)
+        (df.repartition("graph_id", "file_name", *spread).write
          .option("partitionOverwriteMode", "dynamic").mode("overwrite")
-         .partitionBy("graph_id", "file_name").parquet(path))
-    (file_quality(lines).repartition("graph_id", "file_name").write
-     .option("partitionOverwriteMode", "dynamic").mode("overwrite")
-     .partitionBy("graph_id", "file_name").parquet(paths["file_report"]))
+         .partitionBy("graph_id", "file_name").parquet(paths[name]))
     return paths
 
 
+def _emptied_partitions(spark: SparkSession, path: str, table: str, delivered: DataFrame,
+                        filled: DataFrame) -> DataFrame:
+    """Partitions that the delivered files once filled and now don't."""
+    keys = ["graph_id", "file_name"]
+    there = spark.read.schema(INGESTED_SCHEMAS[table]).parquet(path).select(*keys).distinct()
+    return materialize(there.join(delivered.select("file_name"), "file_name", "left_semi")
+                       .join(filled.select(*keys), keys, "left_anti").select(*keys))
+
+
 def read_ingested(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Read one ingested table (``edges``, ``quarantine`` or ``file_report``) back."""
     schema = INGESTED_SCHEMAS[table]
     columns = [c.strip().split(" ")[0] for c in schema.split(",")]
-    return spark.read.schema(schema).parquet(path).select(*columns)
+    return spark.read.schema(schema).parquet(path).where(F.col(ALWAYS_SET[table]).isNotNull()).select(*columns)

@@ -11,8 +11,9 @@ Three shapes, all restartable from their checkpoint:
   launch, which logical batches are admitted (those whose earlier admitted
   items number fewer than ``max_items``), and writes length, histogram and
   sketch deltas of exactly those batches, so all three stop on the same
-  batch.  The decision reads only the committed lengths of earlier epochs,
-  so a replayed epoch is admitted or dropped exactly as before.
+  batch.  The decision is a running sum that starts from the totals the
+  epoch before saved, one row per launch, so a replayed epoch is admitted or
+  dropped exactly as before.
 
 Logical batches are the ``batch_id`` of each line (the receiver's one-second
 batches); a micro-batch may hold several of them, taken in ``batch_id``
@@ -22,10 +23,11 @@ order.  A socket line has no ``batch_id`` and takes the micro-batch id.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.hashing import affine_hash, sign_hash
+from ..session import materialize
 from ..sources.items import parse_items
 from .epochs import commit_epoch, latest_per_key, read_epochs, write_epoch
 from .runner import guard_state, run_to_completion, start_available_now
@@ -156,6 +158,9 @@ def read_running_sketch(spark: SparkSession, root: str) -> DataFrame:
 
 # --- the stop rule ----------------------------------------------------------
 
+TOTALS = "spec_id int, total bigint, last_batch bigint"
+
+
 class _BoundedSink:
     """``foreachBatch`` body of :func:`bounded_launches`."""
 
@@ -167,48 +172,50 @@ class _BoundedSink:
         self.keep_histogram = keep_histogram
         self.finished = False
 
-    def _admitted_before(self, spark: SparkSession, epoch_id: int
-                         ) -> tuple[dict[int, int], dict[int, int]]:
-        """Admitted items and the last admitted batch of each launch so far."""
-        done = read_epochs(spark, self.root, "lengths", "spec_id int, batch_id bigint, n_items bigint",
-                           before=epoch_id)
-        rows = done.groupBy("spec_id").agg(F.sum("n_items").alias("t"),
-                                           F.max("batch_id").alias("last")).collect()
-        return ({r["spec_id"]: int(r["t"] or 0) for r in rows},
-                {r["spec_id"]: int(r["last"]) for r in rows})
+    def _saved_totals(self, spark: SparkSession, epoch_id: int) -> DataFrame:
+        """Admitted items and last admitted batch of each launch before this epoch."""
+        saved = read_epochs(spark, self.root, "totals", TOTALS, before=epoch_id)
+        return saved.where(F.col("epoch") == F.lit(int(epoch_id) - 1)).drop("epoch")
+
+    def _admission(self, lengths: DataFrame, launches: DataFrame, saved: DataFrame) -> DataFrame:
+        """Each launch's batches of this micro-batch, with ``admitted``.
+
+        The rest of a batch that an earlier micro-batch admitted is admitted
+        too: a batch counts in full.
+        """
+        w = Window.partitionBy("spec_id").orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)
+        before = F.coalesce("total", F.lit(0)) + F.coalesce(F.sum("n_items").over(w), F.lit(0))
+        admitted = (F.col("max_items").isNull() | (before < F.col("max_items"))
+                    | F.col("batch_id").eqNullSafe(F.col("last_batch")))
+        return (lengths.join(launches, "port").join(saved, "spec_id", "left")
+                .select("spec_id", "port", "batch_id", "n_items", admitted.alias("admitted")))
 
     def __call__(self, df: DataFrame, epoch_id: int) -> None:
         spark = df.sparkSession
         p = (_parsed(df, epoch_id).where(F.col("item").isNotNull())
              .select("port", "batch_id", "item").persist(StorageLevel.MEMORY_AND_DISK))
         try:
-            # One row per (port, logical batch) of this micro-batch: metadata
-            # bounded by the number of batches, not by the data.
-            counts: dict[int, list[tuple[int, int]]] = {}
-            for r in p.groupBy("port", "batch_id").agg(F.count(F.lit(1)).alias("n")).collect():
-                counts.setdefault(r["port"], []).append((r["batch_id"], r["n"]))
-            before, last = self._admitted_before(spark, epoch_id)
-            accepted: list[tuple[int, int, int, int]] = []
-            all_done = True
-            newest = {port: max(b for b, _ in found) for port, found in counts.items()}
-            for launch in self.launches:
-                sid, cap = launch["spec_id"], launch["max_items"]
-                total = before.get(sid, 0)
-                for batch_id, n in sorted(counts.get(launch["port"], [])):
-                    # The rest of a batch already admitted in an earlier
-                    # micro-batch is admitted too: a batch counts in full.
-                    if cap is None or total < cap or last.get(sid) == batch_id:
-                        accepted.append((sid, launch["port"], int(batch_id), int(n)))
-                        total += n
-                        last[sid] = batch_id
-                # More of the crossing batch can follow in the next micro-batch,
-                # so a launch is done only when a later batch has arrived.
-                if cap is None or total < cap or newest.get(launch["port"], -1) <= last.get(sid, -1):
-                    all_done = False
-            acc = spark.createDataFrame(accepted, "spec_id int, port int, batch_id bigint, n_items bigint")
-            bounds = spark.createDataFrame(
-                [(x["spec_id"], x["range_lo"], x["range_hi"]) for x in self.launches],
-                "spec_id int, range_lo bigint, range_hi bigint")
+            launches = spark.createDataFrame(
+                [(x["spec_id"], x["port"], x["range_lo"], x["range_hi"], x["max_items"]) for x in self.launches],
+                "spec_id int, port int, range_lo bigint, range_hi bigint, max_items bigint")
+            bounds = launches.select("spec_id", "range_lo", "range_hi")
+            saved = self._saved_totals(spark, epoch_id)
+            lengths = p.groupBy("port", "batch_id").agg(F.count(F.lit(1)).alias("n_items"))
+            batches = materialize(self._admission(lengths, launches.select("spec_id", "port", "max_items"), saved))
+            acc = batches.where("admitted")
+            # One row per launch.  More of the crossing batch can follow in the next
+            # micro-batch, so a launch is done only when a later batch has arrived.
+            new = batches.groupBy("spec_id").agg(
+                F.sum(F.when(F.col("admitted"), F.col("n_items"))).alias("new_items"),
+                F.max(F.when(F.col("admitted"), F.col("batch_id"))).alias("new_last"),
+                F.max("batch_id").alias("newest"))
+            totals = materialize(
+                launches.select("spec_id", "max_items").join(saved, "spec_id", "left").join(new, "spec_id", "left")
+                .select("spec_id", "max_items", "newest",
+                        (F.coalesce("total", F.lit(0)) + F.coalesce("new_items", F.lit(0))).alias("total"),
+                        F.greatest("new_last", "last_batch").alias("last_batch")))
+            done = (F.col("total") >= F.col("max_items")) & (F.col("newest") > F.col("last_batch"))
+            all_done = totals.where(~F.coalesce(done, F.lit(False))).isEmpty()
             items = (p.join(acc.select("spec_id", "port", "batch_id"), ["port", "batch_id"])
                      .join(bounds, "spec_id")
                      .where(F.col("item").between(F.col("range_lo"), F.col("range_hi"))))
@@ -224,6 +231,7 @@ class _BoundedSink:
                 cells = probes.groupBy("spec_id", "row_id", "bucket").agg(F.sum("delta").alias("counter"))
                 write_epoch(cells, self.root, "cells", epoch_id)
             write_epoch(acc.select("spec_id", "batch_id", "n_items").coalesce(1), self.root, "lengths", epoch_id)
+            write_epoch(totals.select("spec_id", "total", "last_batch").coalesce(1), self.root, "totals", epoch_id)
             commit_epoch(spark, self.root, epoch_id)
             self.finished = all_done
         finally:
