@@ -27,7 +27,7 @@ def test_counts_and_exact_f2(spark):
     f = freqs_of(spark, ALL)
     m = fq.f2_moments(f, "spec_id").first()
     assert (len(ALL), m.length, m.distinct, m.f2) == (15, 12, 5, 40)
-    assert abs(m.f2 / m.length ** 2 - 0.277778) < 1e-6
+    assert abs(int(m.f2) / m.length ** 2 - 0.277778) < 1e-6
 
 
 def test_sketch_rows_and_estimates(spark):
