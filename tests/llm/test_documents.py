@@ -5,7 +5,7 @@ import os
 import random
 import re
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -224,14 +224,66 @@ def test_perplexity(spark):
            (103, good[0][1], None, "s"), (104, good[1][1], "xx", "s")]
     trusted = spark.createDataFrame([(i,) for i in range(50)] + [(None,)], "doc_id long")
     docs = table(spark, good + odd)
-    model = perplexity.kneser_ney(perplexity.count_grams(docs.where("doc_id < 50")))
-    assert np.allclose(np.exp(model.astype(float)).reshape(-1, perplexity.SYMBOLS).sum(axis=1), 1, atol=1e-4)
     got = {r.doc_id: r for r in perplexity.judge_quality(docs, trusted).collect()}
     assert sum(got[i].kept for i in range(60)) >= 57
     assert [got[i].kept for i in (100, 101, 102, 103, 104)] == [False, False, False, True, True]
     assert all(r.kept for r in perplexity.judge_quality(docs, trusted.limit(0)).collect() if r.doc_id not in (101, 102))
 
 
+def plain_probability(texts):
+    """Interpolated, modified Kneser-Ney probability of a word after two others, from tokenised texts."""
+    three = Counter(g for t in texts for g in zip(t, t[1:], t[2:]))
+    two = Counter(g[1:] for g in three)
+    tables = [Counter(g[1:] for g in two), two, three]
+
+    def discounts(counts):
+        n = [sum(x == k for x in counts.values()) or 1 for k in range(5)]
+        y = n[1] / (n[1] + 2 * n[2])
+        return [0, *(min(max(k - (k + 1) * y * n[k + 1] / n[k], 0.1), k) for k in (1, 2, 3))]
+
+    def p(gram):
+        if not gram:
+            return 1 / (len(tables[0]) + 1)
+        counts = tables[len(gram) - 1]
+        off = discounts(counts)
+        after = [n for g, n in counts.items() if g[:-1] == gram[:-1]]
+        if not after:
+            return p(gram[1:])
+        n = counts[gram]
+        return (n - off[min(n, 3)] + sum(off[min(x, 3)] for x in after) * p(gram[1:])) / sum(after)
+
+    return p
+
+
+@pytest.mark.parametrize("frequent", [1, 1_000_000])
+def test_word_model(spark, monkeypatch, frequent):
+    monkeypatch.setattr(perplexity, "FREQUENT", frequent)
+    rng = random.Random(6)
+    texts = [rng.choices(["tree", "река", "stone", "木", "fox"], [9, 5, 3, 1, 1], k=9) for _ in range(25)]
+
+    def frame(rows):
+        return spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(rows)], "doc long, text string")
+
+    p = plain_probability([["<", "<", *t, ">"] for t in texts])
+    asked = [texts[0], ["fox", "fox", "new", "tree"], ["река"], ["木", "stone", "木", "木", "木", "木"]]
+    model = perplexity.kneser_ney(perplexity.count_grams(frame(texts)))
+    got = {r.doc: r.perplexity for r in perplexity.perplexities(frame(asked), *model).collect()}
+    for i, t in enumerate(asked):
+        t = ["<", "<", *t, ">"]
+        assert got[i] == pytest.approx(np.exp(-np.mean([np.log(p(g)) for g in zip(t, t[1:], t[2:])])), rel=1e-5)
+
+
+def test_senseless_order_is_not_kept(spark):
+    rng = random.Random(8)
+    lines = ["the old river runs under the stone bridge", "a red fox sleeps behind our house",
+             "black clouds hang over every quiet hill", "река течёт под старым мостом", "she reads long letters by the fire"]
+    good = [(i, ". ".join(rng.choices(lines, k=12)), "en", "s") for i in range(80)]
+    mixed = [(100 + i, " ".join(rng.sample(t.split(), len(t.split()))), "en", "s") for i, t, *_ in good[:20]]
+    got = perplexity.judge_quality(table(spark, good + mixed), spark.range(60).toDF("doc_id")).collect()
+    kept = {r.doc_id for r in got if r.kept}
+    assert len(kept & set(range(80))) >= 76 and not kept & set(range(100, 120))
+
+
 @pytest.mark.parametrize("wide", [1, 20_000])
 def test_repeated_spans(spark, rows, monkeypatch, wide):
     monkeypatch.setattr(repeated_spans, "WIDE_KEY", wide)
