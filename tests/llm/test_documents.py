@@ -284,11 +284,8 @@ def test_senseless_order_is_not_kept(spark):
     assert len(kept & set(range(80))) >= 76 and not kept & set(range(100, 120))
 
 
-@pytest.mark.parametrize("wide", [1, 20_000])
-def test_repeated_spans(spark, rows, monkeypatch, wide):
-    monkeypatch.setattr(repeated_spans, "WIDE_KEY", wide)
-    monkeypatch.setattr(repeated_spans, "SORT_BYTES", 5000)
-    got = {r.doc_id: r for r in repeated_spans.remove_repeats(table(spark, rows).repartition(3)).collect()}
+def repeated_bytes(rows):
+    """Each document's bytes, and which of them are in a string of 100 bytes that starts earlier too."""
     seen = set()
     for doc_id, text, *_ in sorted(rows):
         raw = (text or "").encode()
@@ -296,11 +293,42 @@ def test_repeated_spans(spark, rows, monkeypatch, wide):
         for i in range(len(raw) - 99):
             gone[i:i + 100] |= raw[i:i + 100] in seen
             seen.add(raw[i:i + 100])
+        yield doc_id, np.frombuffer(raw, np.uint8), gone
+
+
+@pytest.mark.parametrize("wide", [1, 20_000])
+def test_repeated_spans(spark, rows, monkeypatch, wide):
+    monkeypatch.setattr(repeated_spans, "WIDE_KEY", wide)
+    monkeypatch.setattr(repeated_spans, "SORT_BYTES", 5000)
+    got = {r.doc_id: r for r in repeated_spans.remove_repeats(table(spark, rows).repartition(3)).collect()}
+    for doc_id, raw, gone in repeated_bytes(rows):
         r = got[doc_id]
-        assert bytes(r.kept) == np.frombuffer(raw, np.uint8)[~gone].tobytes()
+        assert bytes(r.kept) == raw[~gone].tobytes()
         assert r.n_spans == np.sum(np.diff(np.concatenate([[0], gone.astype(int)])) == 1)
 
 
+def test_frequent_passage_is_not_sorted(spark, monkeypatch):
+    monkeypatch.setattr(repeated_spans, "WIDE_KEY", 10)
+    sorted_texts = spark.sparkContext.accumulator(0)
+    sort = repeated_spans._sort_suffixes
+
+    def counted(batches):
+        def seen():
+            for b in batches:
+                sorted_texts.add(b.num_rows)
+                yield b
+        return sort(seen())
+
+    monkeypatch.setattr(repeated_spans, "_sort_suffixes", counted)
+    rng = random.Random(2)
+    around = ["".join(rng.choices("abcdefgh ", k=150)) for _ in range(120)]
+    passage = "".join(rng.choices("ijklmnop ", k=130))
+    docs = [(i, around[i] + passage + around[i + 60], "en", "s") for i in range(60)]
+    got = {r.doc_id: bytes(r.kept) for r in repeated_spans.remove_repeats(table(spark, docs)).collect()}
+    assert got == {i: raw[~gone].tobytes() for i, raw, gone in repeated_bytes(docs)}
+    assert sorted_texts.value < 60
+
+
 def test_suffix_ranks():
     rng = np.random.default_rng(1)
     for _ in range(100):

@@ -16,8 +16,9 @@ once.  The work is therefore cut down first, without losing a match:
    two of three positions, recurses on their names, merges the remaining
    suffixes, and then compares neighbouring prefixes in full.
 
-A key that very many different stretches share is split by the hash of each
-whole window.
+Where very many different stretches share a key, their windows are not sorted.
+They are dealt by the hash of each whole window, and of equal ones all but the
+first are repeats.
 """
 
 from __future__ import annotations
@@ -36,7 +37,7 @@ from ..sources.tables import read_table
 LENGTH = 100
 # Length of the short strings, a power of two, whose hashes are the keys.
 SHORT = 32
-# A key with more different stretches than this is split by window.
+# The windows of a key with more different stretches than this are compared by hash.
 WIDE_KEY = 20_000
 # Text sorted at once by a task, if no single key has more.
 SORT_BYTES = 1 << 18
@@ -189,6 +190,8 @@ def repeated_starts(texts: list[bytes], docs: np.ndarray, starts: np.ndarray, le
 
 def _runs(found: np.ndarray) -> np.ndarray:
     """Rows ``(doc, first, last)`` of consecutive starts."""
+    if not len(found):
+        return np.zeros((0, 3), np.int64)
     found = found[np.lexsort((found[:, 1], found[:, 0]))]
     new = np.ones(len(found), dtype=bool)
     new[1:] = (found[1:, 0] != found[:-1, 0]) | (found[1:, 1] != found[:-1, 1] + 1)
@@ -239,21 +242,35 @@ def _cut_texts(batches):
         key, doc, start, text = [], [], [], []
         for d, t, todo in zip(*(b.column(c).to_pylist() for c in ("doc", "text", "todo"))):
             for s in todo:
-                if s["wide"]:
-                    lo = range(s["first"], s["last"] + 1)
-                    pieces = [t[i:i + LENGTH] for i in lo]
-                    key += [xxh3_64_intdigest(p) - (1 << 63) for p in pieces]
-                else:
-                    lo, pieces = [s["first"]], [t[s["first"]:s["last"] + LENGTH]]
-                    key.append(s["key"])
-                doc += [d] * len(pieces)
-                start += lo
-                text += pieces
+                key.append(s["key"])
+                doc.append(d)
+                start.append(s["first"])
+                text.append(t[s["first"]:s["last"] + LENGTH])
         yield pa.RecordBatch.from_arrays(
             [pa.array(key, pa.int64()), pa.array(doc, pa.int64()), pa.array(start, pa.int32()),
              pa.array(text, pa.binary())], names=["key", "doc", "start", "text"])
 
 
+def _hash_windows(batches):
+    """Rows ``(key, body, doc, start)`` of all windows in the stretches listed with each document."""
+    for b in batches:
+        for d, t, todo in zip(*(b.column(c).to_pylist() for c in ("doc", "text", "todo"))):
+            rows = [(s["key"], xxh3_64_intdigest(t[i:i + LENGTH]) - (1 << 63), d, i)
+                    for s in todo for i in range(s["first"], s["last"] + 1)]
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows)],
+                                             names=["key", "body", "doc", "start"])
+
+
+def _repeated_windows(texts: DataFrame) -> DataFrame:
+    """``(doc, first, last)`` of each listed window that an earlier document or start has too."""
+    # Written, so that Spark can split the join at a frequent window.
+    windows = materialize(texts.mapInArrow(_hash_windows, "key long, body long, doc long, start long"))
+    earliest = materialize(windows.groupBy("key", "body").agg(
+        F.min(F.struct("doc", "start")).alias("earliest"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"))
+    return (windows.join(earliest, ["key", "body"]).where(F.struct("doc", "start") != F.col("earliest"))
+            .select("doc", F.col("start").alias("first"), F.col("start").alias("last")))
+
+
 def _sort_suffixes(batches):
     """Rows ``(doc, first, last)`` of repeated windows; the input is sorted by key."""
     def solve(rows):
@@ -316,12 +333,19 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
               .withColumn("different", F.count_if(~F.col("again")).over(same_key)))
     marked = materialize(marked.where(F.col("again") | F.col("inner") | (F.col("different") > 1))
                          .select("key", "doc", "first", "last", "again", (F.col("different") > WIDE_KEY).alias("wide")))
-    todo = (marked.where(~F.col("again")).groupBy("doc")
-            .agg(F.collect_list(F.struct("key", "first", "last", "wide")).alias("todo")))
-    texts = rows.join(todo, "doc").mapInArrow(_cut_texts, "key long, doc long, start int, text binary")
+
+    def with_todo(stretches: DataFrame) -> DataFrame:
+        todo = stretches.groupBy("doc").agg(F.collect_list(F.struct("key", "first", "last")).alias("todo"))
+        return rows.join(todo, "doc")
+
+    first = marked.where(~F.col("again"))
+    wide = first.where("wide")
+    texts = with_todo(first.where("not wide")).mapInArrow(_cut_texts, "key long, doc long, start int, text binary")
     sorted_texts = texts.repartition("key").sortWithinPartitions("key")
     # Not written in between: in one plan, both joins read one shuffle of the texts.
     found = sorted_texts.mapInArrow(_sort_suffixes, "doc long, first long, last long")
+    if not wide.isEmpty():
+        found = found.unionByName(_repeated_windows(with_todo(wide)))
     repeats = (marked.where("again").select("doc", F.col("first").cast("long"), F.col("last").cast("long"))
                .unionByName(found).groupBy("doc").agg(F.collect_list(F.struct("first", "last")).alias("found")))
     return (rows.join(repeats, "doc", "left")
