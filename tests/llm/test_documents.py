@@ -6,6 +6,7 @@ import random
 import re
 import zlib
 from collections import Counter, defaultdict
+from importlib import metadata
 
 import numpy as np
 import pytest
@@ -230,6 +231,22 @@ def test_perplexity(spark):
     assert all(r.kept for r in perplexity.judge_quality(docs, trusted.limit(0)).collect() if r.doc_id not in (101, 102))
 
 
+def test_unedited_license_files(spark):
+    def packaged(name):
+        return next(f for f in metadata.files(name) if f.name.startswith("LICENSE")).read_text()
+
+    folder = licenses.Path(licenses.__file__).parent / "license_texts"
+    mit, apache = packaged("pytest"), (folder / "Apache-2.0.txt").read_text()
+    assert mit.startswith("The MIT License (MIT)\n\nCopyright (c) 2004")
+    body = mit[mit.index("Permission"):]
+    docs = table(spark, [(i, t, "en", "s") for i, t in enumerate([
+        mit, "MIT License\n\nCopyright (c) Microsoft Corporation.\nAll rights reserved.\n\n" + body, apache,
+        apache.replace("[yyyy] [name of copyright owner]", "2020 Some One"), (folder / "GPL-3.0.txt").read_text(),
+        "Some words before.\n" + body])])
+    got = {r.doc_id: r.license for r in licenses.find_licenses(docs, licenses.known_digests(spark)).collect() if r.whole_text}
+    assert got == {0: "MIT", 1: "MIT", 2: "Apache-2.0", 3: "Apache-2.0", 4: "GPL-3.0"}
+
+
 def plain_probability(texts):
     """Interpolated, modified Kneser-Ney probability of a word after two others, from tokenised texts."""
     three = Counter(g for t in texts for g in zip(t, t[1:], t[2:]))

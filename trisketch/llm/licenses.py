@@ -1,13 +1,14 @@
 """Licence scan by digests of canonical texts.
 
-Two copies of a licence differ in case, punctuation, line breaks, spelling and
-the copyright line.  All of these are normalised away, so that equal licences
-have equal digests, and a join on the digest finds them.  What is looked up is
-each document as a whole and each of its lines, for notices of one line.
+Two copies of a licence differ in case, punctuation, line breaks, spelling, the
+title and the copyright lines.  All of these are normalised away, so that equal
+licences have equal digests, and a join on the digest finds them.  What is looked
+up is each document as a whole and each of its lines, for notices of one line.
 """
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -32,21 +33,34 @@ NOTICES = {
 # Equivalent spellings in lower case: what is written, and what it counts as.
 SPELLINGS = {
     "licence": "license", "sub-license": "sublicense", "non-commercial": "noncommercial",
-    "non-infringement": "noninfringement", "merchantibility": "merchantability", "copyright owner": "copyright holder",
+    "non-infringement": "noninfringement", "merchantibility": "merchantability", "copyright owner": "copyright holder", "and/or": "and",
     "https://": "http://", "&": "and", "per cent": "percent", "©": "copyright", "(c)": "copyright",
 }
-# A canonical line that only says who holds the copyright since when.
-COPYRIGHT_LINE = r"^(copyright )+(\d{4}|year|yyyy)\b"
+# Canonical lines that differ between copies of a licence: who holds the copyright, and titles.  Sentences of
+# licences can have a line break before "copyright" too, but then go on with other words than names.
+_PROSE = ("also and are disclaimer doctrines holder holders if in including interest interests is law laws license "
+          "licenses like line more notice notices on or owners ownership patent permission resulting statement "
+          "statements the then those to treaty").replace(" ", "|")
+UNLIKE_LINES = (
+    rf"^(portions |parts )?copyright (copyright |the .*(authors|contributors|developers|foundation|project|regents|team)\b"
+    rf"|(?!({_PROSE})\b))",
+    r"^all rights reserved$",
+    r"^(the )?((mit|isc|x11|expat|((new|modified|revised|simplified) )?bsd( [23] clause)?|[23] clause bsd)"
+    r"( (new|modified|revised|simplified))?( or)? ?)+license( mit| isc| expat| x11| bsd [23] clause)?$",
+    r"^license$",
+)
+# Licences can be given without what follows this line.
+LAST_LINE = "END OF TERMS AND CONDITIONS"
 
 
 def canonical_lines(text: Column) -> Column:
-    """The lines of a text in canonical form, without empty and copyright lines."""
+    """The lines of a text in canonical form, without empty lines, titles and copyright lines."""
     t = F.lower(text)
     for written, meant in SPELLINGS.items():
         t = F.replace(t, F.lit(written), F.lit(meant))
     t = F.regexp_replace(t, r"[^\p{L}\p{N}\n\r]+", " ")
     lines = F.transform(F.split(t, r"[\n\r]+"), lambda x: F.trim(x))
-    return F.filter(lines, lambda x: (x != "") & ~x.rlike(COPYRIGHT_LINE))
+    return F.filter(lines, lambda x: (x != "") & ~x.rlike("|".join(UNLIKE_LINES)))
 
 
 def known_digests(spark: SparkSession, texts: dict[str, tuple[str, ...]] | None = None) -> DataFrame:
@@ -54,6 +68,9 @@ def known_digests(spark: SparkSession, texts: dict[str, tuple[str, ...]] | None
     if texts is None:
         files = sorted((Path(__file__).parent / "license_texts").glob("*.txt"))
         rows = [(k, t) for k, v in NOTICES.items() for t in v] + [(f.stem, f.read_text()) for f in files]
+        rows += [(k, t[:t.index(LAST_LINE) + len(LAST_LINE)]) for k, t in rows if LAST_LINE in t]
+        # Lists can have other marks than numbers, which leave nothing in canonical form.
+        rows += [(k, re.sub(r"(?m)^\d\. ", "", t)) for k, t in rows]
     else:
         rows = [(k, t) for k, v in texts.items() for t in v]
     whole = F.array_join(canonical_lines(F.col("text")), " ")
