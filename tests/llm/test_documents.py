@@ -162,6 +162,17 @@ def test_packing(spark, rows, monkeypatch):
     assert len(bins) <= -(-sum(r.length for r in got) // 512) + 1
 
 
+def test_each_group_closes_sequences():
+    # No two of these fit exactly into a sequence, so all sequences have room.
+    n = packing.GROUP_PIECES // 4
+    rows = packing.pa.table({"id": range(n), "length": [3000 + i % 900 for i in range(n)], "grp": [0] * n,
+                             "sequence_id": [-1] * n, "offset": [0] * n})
+    placed = packing._pack_group(["id"], 4096, 0, last=False)(rows)
+    left = [r["length"] for r in placed.to_pylist() if r["sequence_id"] < 0]
+    assert 0 < len(left) <= n * 3 // 4
+    assert max(left) <= min(r["length"] for r in placed.to_pylist() if r["sequence_id"] >= 0)
+
+
 def test_local_search_empties_a_bin():
     sizes = [6, 3, 5, 4, 5, 5, 2]  # 30 in all: three bins of 10
     bins = packing.improve([[0, 1], [2, 3], [4, 5], [6]], sizes, 10)

@@ -7,8 +7,10 @@ search then empties sequences: between two that have room it moves a piece, or
 exchanges one for one or two for one, whenever that makes the fuller one fuller
 and so raises the sum of squared fills.
 
-Sequences that still have room are opened again, and the next level packs the
-pieces of many groups' leftovers together, until one group is left.
+The sequences of each group with most room are opened again, and the next level packs
+the pieces of many groups' leftovers together, until one group is left.  Each level
+leaves at most three quarters of its pieces, and deals them to groups of the same
+bounded size.
 """
 
 from __future__ import annotations
@@ -209,17 +211,23 @@ def improve(bins: list[list[int]], sizes: list[int], capacity: int) -> list[list
 def _pack_group(order: list[str], capacity: int, level: int, last: bool):
     """A function that packs one group, given as an Arrow table.
 
-    Unless it is the ``last`` one, pieces in sequences with room stay unplaced.
+    Unless it is the ``last`` one, up to three quarters of the pieces stay
+    unplaced: those in the sequences with most room for each of their pieces.
     """
     def run(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by([(c, "ascending") for c in order])
         sizes = rows["length"].to_pylist()
         sequence = np.full(len(sizes), -1, dtype=np.int64)
         offset = np.zeros(len(sizes), dtype=np.int64)
-        first = (level << 58) + (rows["grp"][0].as_py() << 20)
-        for k, b in enumerate(improve(best_fit(sizes, capacity), sizes, capacity)):
+        first = (level << 54) + (rows["grp"][0].as_py() << 20)
+        bins = sorted(improve(best_fit(sizes, capacity), sizes, capacity),
+                      key=lambda b: (sum(sizes[i] for i in b) - capacity) / len(b))
+        left = 0 if last else len(sizes) * 3 // 4
+        for k, b in enumerate(bins):
             ends = np.cumsum([sizes[i] for i in b])
-            if last or ends[-1] == capacity:
+            if len(b) <= left and ends[-1] < capacity:
+                left -= len(b)
+            else:
                 sequence[b] = first + k
                 offset[b[1:]] = ends[:-1]
         new = {"sequence_id": sequence, "offset": offset}
@@ -247,8 +255,9 @@ def pack(pieces: DataFrame, order: list[str], capacity: int = 4096) -> DataFrame
         done = closed if done is None else done.unionByName(closed)
         if last:
             return done.drop("grp")
-        rows = packed.where("sequence_id < 0").withColumn("grp", F.floor(F.col("grp") / FAN_IN))
-        groups, level = -(-groups // FAN_IN), level + 1
+        rows, level = packed.where("sequence_id < 0"), level + 1
+        groups = max(1, -(-groups // FAN_IN), -(-rows.count() // GROUP_PIECES))
+        rows = rows.withColumn("grp", F.pmod(F.xxhash64(*order, F.lit(level)), F.lit(groups)).cast("long"))
 
 
 def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None, length: int = 4096,
