@@ -4,7 +4,7 @@ Five stages, each a function of ``(spark, docs, data_dir)``.  ``run`` writes
 every stage's result as Parquet and reads it back as the next one's input, so a
 lost executor costs a re-read and not the stages before.
 
-1. ``language``: documents without a recognisable language go.
+1. ``language``: documents without a letter go, since they are in no language.
 2. ``exact_dedup``: of equal texts one stays.
 3. ``near_dedup``: of each group of near copies one stays.
 4. ``mix``: sources are brought to their target weights by leaving documents out
@@ -57,8 +57,15 @@ def _decided(docs: DataFrame, decisions: DataFrame) -> DataFrame:
 
 
 def language_stage(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep documents in which the language network recognises a language."""
-    found = language.language(language.train_on(docs), docs["text"])
+    """Keep documents in which the language network recognises a language.
+
+    It finds one in every text with a letter, so only texts without letters go.
+    So they do if no document has a language to learn from.
+    """
+    net = language.train_on(docs)
+    if not net.languages:
+        return docs.where(language.has_letter(docs["text"]))
+    found = language.language(net, docs["text"])
     return docs.where(found["lang_pred"] != language.UNDETERMINED)
 
 

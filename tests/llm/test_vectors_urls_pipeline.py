@@ -95,3 +95,9 @@ def test_pipeline(spark, scratch):
     assert set(range(30)) - {1} <= set(ids["near_dedup"])
     assert set(ids["mix"]) <= set(ids["near_dedup"])
     assert {r.doc_id for r in seen["pack"]} == {r.doc_id for r in seen["mix"]}
+
+
+def test_language_stage_without_labels(spark):
+    rows = [(1, "Ein Text.", None, "s"), (2, "река", None, "s"), (3, "12 !", None, "s"), (4, None, None, "s"), (5, "", None, "s")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    assert sorted(r.doc_id for r in corpus_pipeline.language_stage(spark, docs, "").collect()) == [1, 2]

@@ -198,6 +198,15 @@ def language(net: ByteNet, text: Column) -> Column:
     return run(text.cast("binary"))
 
 
+def has_letter(text: Column) -> Column:
+    """Whether a text has a letter; false for a null one."""
+    @F.pandas_udf("boolean")
+    def run(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda t: any(map(str.isalpha, t or "")))
+
+    return run(text)
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of each document, learnt from four fifths of the labelled ones.
 
