@@ -71,6 +71,17 @@ def test_trees_learn_from_rules(spark):
     assert len(got) == 40 and right >= 36
 
 
+def test_suffix_rates_count_all_labelled_urls(spark, monkeypatch):
+    written, write = [], urls.materialize
+    monkeypatch.setattr(urls, "materialize", lambda df: written.append(write(df)) or written[-1])
+    monkeypatch.setattr(urls, "SAMPLE_URLS", 100)
+    rules = tuple(urls.Rule(f"h.s{i}", "/", "block" if i % 2 else "allow") for i in range(40))
+    rows = [(i, f"http://h.s{i % 40}/{i}") for i in range(400)]
+    urls.judge_urls(spark.createDataFrame(rows, "page_id long, url string"), rules, trees=1)
+    rates = {r.suffix: r.suffix_rate for df in written if "suffix_rate" in df.columns for r in df.collect()}
+    assert rates == {f"s{i}": pytest.approx((10 * (i % 2) + urls.PRIOR / 2) / (10 + urls.PRIOR)) for i in range(40)}
+
+
 def test_pipeline(spark, scratch):
     rng = random.Random(9)
     words = ["tree", "river", "stone", "cloud", "fox", "runs", "over", "the", "and", "under", "blue"]

@@ -66,6 +66,11 @@ def first_rule(rules: tuple[Rule, ...], host: Column, path: Column) -> Column:
     return found
 
 
+def suffix_of(host: Column) -> Column:
+    """What follows the last dot of a host."""
+    return F.regexp_extract(host, r"[^.]*\z", 0)
+
+
 def _lexical(rows: DataFrame) -> DataFrame:
     """Adds the features that a URL shows by itself."""
     url, host, path = F.coalesce("url", F.lit("")), F.col("host"), F.col("path")
@@ -83,7 +88,7 @@ def _lexical(rows: DataFrame) -> DataFrame:
         (count("[0-9]", url) / size).alias("digit_ratio"),
         F.aggregate(share, F.lit(0.0), lambda a, p: a - p * F.log2(p)).alias("entropy"),
         count(r"[?&][^?&=#]+=", url).alias("parameters"), count("-", host).alias("hyphens"),
-        F.regexp_extract(host, r"[^.]*\z", 0).alias("suffix"))
+        suffix_of(host).alias("suffix"))
 
 
 def judge_urls(pages: DataFrame, rules: tuple[Rule, ...] = RULES, id_col: str = "page_id", url_col: str = "url",
@@ -112,8 +117,8 @@ def judge_urls(pages: DataFrame, rules: tuple[Rule, ...] = RULES, id_col: str =
                                   .where(F.pmod(F.xxhash64("url"), F.lit(1 << 30)) < share))
                          .withColumn("label", blocked).coalesce(4))
     rate = n_blocked / n
-    suffixes = materialize(sample.groupBy("suffix").agg(
-        ((F.sum("label") + PRIOR * rate) / (F.count(F.lit(1)) + PRIOR)).alias("suffix_rate")))
+    suffixes = materialize(rows.where("found is not null").groupBy(suffix_of(F.col("host")).alias("suffix")).agg(
+        ((F.sum(blocked) + PRIOR * rate) / (F.count(F.lit(1)) + PRIOR)).alias("suffix_rate")))
 
     def features(x: DataFrame) -> DataFrame:
         x = x.join(suffixes, "suffix", "left").fillna(rate, ["suffix_rate"])
