@@ -28,6 +28,7 @@ from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -304,7 +305,7 @@ def _score(documents: pa.Table, bitmaps: pa.Table) -> pa.Table:
     if bitmaps.num_rows:
         places = np.frombuffer(b"".join(bitmaps["places"].to_pylist()), dtype="<u2")
         bits = np.frombuffer(b"".join(bitmaps["bits"].to_pylist()), dtype=np.uint8)
-        row = np.repeat(np.arange(bitmaps.num_rows), pa.compute.binary_length(bitmaps["bits"]).to_numpy())
+        row = np.repeat(np.arange(bitmaps.num_rows), pc.binary_length(bitmaps["bits"]).to_numpy())
         octet, bit = np.nonzero(np.unpackbits(bits[:, None], axis=1, bitorder="little"))
         slot, row = places[octet].astype(np.int64) * 8 + bit, row[octet]
         plane = bitmaps["plane"].to_numpy()
