@@ -1,8 +1,11 @@
 """Strict integer and edge-line parsing, including malformed lines."""
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
+from trisketch.plans import files
 from trisketch.sources import edge_files as ef
 from trisketch.sources.items import parse_items
 
@@ -110,5 +113,38 @@ def test_text_files_are_read_and_checked(spark, scratch):
     assert sorted((r.src, r.dst) for r in ef.strict_edge_scan(read).collect()) == [(1, 2), (2, 3)]
     with open(scratch + "/bad.csv", "w") as fh:
         fh.write("1,2\n1;2\n")
-    with pytest.raises(ValueError, match=r"bad\.csv:'1;2'"):
+    with pytest.raises(ValueError, match=r"bad\.csv:2 \(field_count\)"):
         ef.strict_edge_scan(ef.read_edge_text(spark, scratch + "/bad.csv"))
+
+
+def test_line_numbers_of_files_read_in_splits(spark, scratch):
+    """Line ends of all three kinds, and splits that cut lines anywhere."""
+    ends = ["\n", "\r", "\r\n"]
+    rows = [f"{i},{i * 7}" if i % 5 else f"bad {i}" for i in range(1, 1500)]
+    os.makedirs(scratch + "/text")
+    with open(scratch + "/text/a.csv", "w", newline="") as fh:
+        fh.write("".join(r + ends[i % 3] for i, r in enumerate(rows)))
+    with open(scratch + "/text/b.csv", "w") as fh:
+        fh.write("1,2")
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "997b")
+    try:
+        got = ef.read_edge_text(spark, scratch + "/text").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    a = {r.line_no: r for r in got if r.file_name.endswith("a.csv")}
+    assert len(got) == len(rows) + 1 and sorted(a) == list(range(1, len(rows) + 1))
+    assert all((a[i].src, a[i].line) == ((i, None) if i % 5 else (None, f"bad {i}")) for i in a)
+
+
+def test_text_file_report_and_quarantine(spark, scratch):
+    os.makedirs(scratch + "/in")
+    with open(scratch + "/in/k4.csv", "w") as fh:
+        fh.write("".join(f"{a},{b}\n" for a in range(4) for b in range(4)) + "x\n")
+    coeffs = spark.createDataFrame([(j, 1, 0) for j in range(5)], "row_id int, a long, b long")
+    r = files.text_file_estimates(spark, scratch + "/in", coeffs, scratch + "/out", colors=1).first()
+    assert tuple(r)[1:] == (16, 1, 4.0, 4)
+    bad = ef.read_ingested(spark, scratch + "/out/quarantine", "quarantine").first()
+    assert (bad.line_no, bad.line) == (17, "x") and bad.file_name.endswith("k4.csv")
+    with pytest.raises(ValueError, match=r"k4\.csv:17"):
+        files.text_file_estimates(spark, scratch + "/in", coeffs, strict=True)

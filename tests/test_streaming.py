@@ -1,5 +1,6 @@
 """Streams equal batch results, survive restarts, and stop on the right batch."""
 
+import datetime
 import os
 
 import pytest
@@ -112,3 +113,74 @@ def test_stop_rule_waits_for_the_rest_of_a_batch(spark, scratch):
     launch = [r.asDict() for r in spec(spark, max_items=3).collect()]
     jobs.bounded_launches(stream_of(spark, scratch + "/in"), launch, scratch + "/b", scratch + "/bc")
     assert [tuple(r)[1:] for r in jobs.read_bounded(spark, scratch + "/b")["lengths"].collect()] == [(0, 12)]
+
+
+def stage_by_time(spark, folder, rows, order):
+    """One file per batch, whose times follow ``order`` instead of the batch."""
+    for when, batch in enumerate(order):
+        d = f"{folder}/b{batch}"
+        part = [r for r in rows if r[1] == batch]
+        spark.createDataFrame(part, LINE_SCHEMA).coalesce(1).write.parquet(d)
+        for fn in os.listdir(d):
+            os.utime(os.path.join(d, fn), (1_700_000_000 + when, 1_700_000_000 + when))
+
+
+@pytest.mark.parametrize("order", [(2, 0, 1), (1, 2, 0), (2, 1, 0)])
+def test_stop_rule_ignores_the_order_of_files(spark, scratch, order):
+    """A batch that was admitted first gives way when earlier ones arrive."""
+    stage_by_time(spark, scratch + "/in", line_rows(), order)
+    s = spec(spark, max_items=8)
+    rows = sk.sketch_rows(s, coeffs(spark))
+    launch = [r.asDict() for r in s.collect()]
+    jobs.bounded_launches(stream_of(spark, scratch + "/in"), launch, scratch + "/b", scratch + "/bc", rows)
+    out = jobs.read_bounded(spark, scratch + "/b")
+    assert sorted((r.batch_id, r.n_items) for r in out["lengths"].collect()) == [(0, 5), (1, 5)]
+    freqs = batch_freqs_of(spark, s, line_rows(BATCHES[:2]))
+    assert sorted(map(tuple, out["freqs"].collect())) == sorted(map(tuple, freqs.collect()))
+    want = sk.build_sketch(freqs, rows).where("counter != 0")
+    assert cells_of(out["cells"].where("counter != 0")) == cells_of(want)
+
+
+def batch_freqs_of(spark, s, rows):
+    items = parse_items(spark.createDataFrame(rows, LINE_SCHEMA)).where(F.col("item").isNotNull())
+    return fq.spec_frequencies(fq.item_frequencies(items, "port"), s)
+
+
+def test_stop_rule_ends_early_on_an_ordered_stream(spark, scratch):
+    folder = stage(spark, scratch + "/in", BATCHES + [[4], [5], [6]])
+    launch = [r.asDict() for r in spec(spark, max_items=5).collect()]
+    jobs.bounded_launches(stream_of(spark, folder), launch, scratch + "/b", scratch + "/bc", in_order=True)
+    assert [tuple(r)[1:] for r in jobs.read_bounded(spark, scratch + "/b")["lengths"].collect()] == [(0, 5)]
+
+
+def minute_rows():
+    """Items of three minutes in three batches; the last batch brings lines of all minutes late."""
+    t0 = datetime.datetime(2026, 1, 1, 10, 0)
+    found = [(0, 0, "5"), (0, 30, " +5"), (0, 59, "7"), (1, 60, "7"), (1, 61, "x"), (1, 125, "8"),
+             (2, 2, "7"), (2, 3, "007"), (2, 70, "1"), (2, 179, "8")]
+    return [(9000, b, t0 + datetime.timedelta(seconds=s), line) for b, s, line in found]
+
+
+def test_minute_counts_take_late_lines_and_restarts(spark, scratch):
+    stage_by_time(spark, scratch + "/in", minute_rows(), (0, 1, 2))
+    state, ckpt = scratch + "/m", scratch + "/mc"
+    first = lambda: path_exists(spark, state + "/commits/epoch=0")
+    jobs.ingest_minute_counts(stream_of(spark, scratch + "/in"), state, ckpt, should_stop=first)
+    jobs.ingest_minute_counts(stream_of(spark, scratch + "/in"), state, ckpt)
+    got = fq.ranked_top_k(jobs.read_minute_counts(spark, state), 2, ["port", "minute"]).collect()
+    assert sorted((r.minute.minute, r["rank"], r.item, r.freq) for r in got) == [
+        (0, 1, 7, 3), (0, 2, 5, 2), (1, 1, 1, 1), (1, 2, 7, 1), (2, 1, 8, 2)]
+
+
+def test_minute_sketches_survive_a_restart(spark, scratch):
+    stage_by_time(spark, scratch + "/in", minute_rows(), (2, 0, 1))
+    s = spec(spark, width=64, hi=7)
+    rows = sk.sketch_rows(s, coeffs(spark))
+    state, ckpt = scratch + "/m", scratch + "/mc"
+    first = lambda: path_exists(spark, state + "/commits/epoch=0")
+    jobs.ingest_minute_sketches(stream_of(spark, scratch + "/in"), s, rows, state, ckpt, should_stop=first)
+    jobs.ingest_minute_sketches(stream_of(spark, scratch + "/in"), s, rows, state, ckpt)
+    got = {r.minute.minute: (r.n_in_range, round(r.f2_est_norm * r.n_in_range ** 2))
+           for r in sk.window_f2(*jobs.read_minute_sketches(spark, state), 2).collect()}
+    # Minute 0 holds 5, 5 and 7, 7, 7; minute 1 holds 7 and 1; 8 is out of range.
+    assert got == {0: (5, 13), 1: (7, 21)}

@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import materialize
 from .graph import _by
 
 WIDE = "decimal(38,0)"
@@ -73,15 +74,50 @@ def normalised(num: str | F.Column, length: str | F.Column) -> F.Column:
     return F.when(L > 0, n.cast("double") / (L.cast("double") * L.cast("double")))
 
 
+def ranked_items(freqs: DataFrame, by: Sequence[str] | str | None = None) -> DataFrame:
+    """``(by..., rank, item, freq, cumulative)`` of every item, however many there are.
+
+    Items are ranked by falling ``freq``, ties to the smaller item; ``cumulative``
+    adds up ``freq`` to this rank.  Rows are split into ranges of that order and
+    ranked within them; the sizes and sums of the ranges before are added.  So no
+    task holds a whole histogram.
+    """
+    keys = _by(by)
+    order = [F.desc("freq"), F.asc("item")]
+    ranges = materialize(freqs.select(*keys, "item", "freq").repartitionByRange(*keys, *order))
+    ranges = ranges.withColumn("_range", F.spark_partition_id())
+    earlier = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    sums = ranges.groupBy(*keys, "_range").agg(F.count(F.lit(1)).alias("_n"), F.sum("freq").alias("_f"))
+    before = materialize(sums.select(*keys, "_range", *[F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(c)
+                                                        for c in ("_n", "_f")]))
+    within = Window.partitionBy(*keys, "_range").orderBy(*order)
+    return (ranges.select("*", F.row_number().over(within).alias("_place"),
+                          F.sum("freq").over(within.rowsBetween(Window.unboundedPreceding, 0)).alias("_sum"))
+            .join(before, [*keys, "_range"])
+            .select(*keys, (F.col("_n") + F.col("_place")).cast("long").alias("rank"), "item", "freq",
+                    (F.col("_f") + F.col("_sum")).cast("long").alias("cumulative")))
+
+
 def ranked_top_k(freqs: DataFrame, k: int | str, by: Sequence[str] | str | None = None,
                  k_max: int | None = None) -> DataFrame:
     """``(by..., rank, item, freq)``: the ``k`` largest ``freq``, ties to the smaller item.
 
     ``k`` is a literal or a column holding each group's K; ``k_max`` (a
     literal bound on that column) lets Spark insert a partial per-task group
-    limit before the shuffle, so no task receives a whole histogram.
+    limit before the shuffle, so no task receives a whole histogram.  Spark does
+    so up to ``spark.sql.optimizer.windowGroupLimitThreshold`` ranks; for a larger K
+    all items are ranked by :func:`ranked_items`.
     """
     keys = _by(by)
+    most = k if isinstance(k, int) else k_max
+    limit = int(freqs.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold", "1000"))
+    if most is not None and most > limit:
+        ranked = ranked_items(freqs, keys)
+        if not isinstance(k, int):
+            ranked = ranked.join(freqs.select(*keys, k).distinct(), keys) if keys else ranked.crossJoin(
+                freqs.select(k).distinct())
+        return (ranked.where(F.col("rank") <= (k if isinstance(k, int) else F.col(k)))
+                .select(*keys, F.col("rank").cast("int"), "item", "freq"))
     w = Window.partitionBy(*keys).orderBy(F.desc("freq"), F.asc("item"))
     ranked = freqs.withColumn("rank", F.row_number().over(w))
     if isinstance(k, int):

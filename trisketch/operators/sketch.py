@@ -17,10 +17,11 @@ joined by shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.hashing import affine_hash, sign_hash
+from ..session import materialize
 from .frequency import WIDE, normalised, require_hash_rows
 
 
@@ -64,6 +65,13 @@ def build_sketch(freqs: DataFrame, rows: DataFrame) -> DataFrame:
             .agg(F.sum(F.col("sign").cast("long") * F.col("freq")).alias("counter")))
 
 
+def subtract_sketches(later: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Cells of ``later`` minus those of ``earlier``: the sketch of how much each item's frequency changed."""
+    minus = earlier.withColumn("counter", -F.col("counter"))
+    return (later.unionByName(minus).groupBy("spec_id", "row_id", "bucket")
+            .agg(F.sum("counter").cast("long").alias("counter")))
+
+
 def dense_cells(cells: DataFrame, rows: DataFrame) -> DataFrame:
     """Every cell of every row, absent cells as 0."""
     grid = rows.select("spec_id", "row_id",
@@ -104,6 +112,28 @@ def estimate_f2(cells: DataFrame, rows: DataFrame) -> DataFrame:
     return sums.groupBy("spec_id").agg(F.median(F.col("sum_sq").cast("double")).alias("f2_estimate"))
 
 
+def window_f2(cells: DataFrame, lengths: DataFrame, minutes: int) -> DataFrame:
+    """``(spec_id, minute, n_in_range, f2_est_norm)`` of the window that ends with each minute of ``lengths``.
+
+    ``cells`` holds a sketch for each launch and minute; a window's sketch is the
+    sum of those of its minutes.
+    """
+    ends = F.explode(F.sequence("minute", F.col("minute") + F.expr(f"interval {minutes - 1} minutes"),
+                                F.expr("interval 1 minute"))).alias("end")
+    there = lengths.select("spec_id", F.col("minute").alias("end"))
+    n = (lengths.select("spec_id", ends, "n").join(there, ["spec_id", "end"], "left_semi")
+         .groupBy("spec_id", "end").agg(F.sum("n").cast("long").alias("n_in_range")))
+    c = F.col("counter").cast(WIDE)
+    squares = (cells.select("spec_id", ends, "row_id", "bucket", "counter")
+               .join(there, ["spec_id", "end"], "left_semi")
+               .groupBy("spec_id", "end", "row_id", "bucket").agg(F.sum("counter").alias("counter"))
+               .groupBy("spec_id", "end", "row_id").agg(F.sum(c * c).cast("double").alias("f2"))
+               .groupBy("spec_id", "end").agg(F.median("f2").alias("f2")))
+    return (n.join(squares, ["spec_id", "end"])
+            .select("spec_id", F.col("end").alias("minute"), "n_in_range",
+                    normalised("f2", "n_in_range").alias("f2_est_norm")))
+
+
 def top_k_error(top: DataFrame, estimates: DataFrame, specs: DataFrame) -> DataFrame:
     """``(spec_id, k, k_used, avg_rel_error)`` over each launch's top items.
 
@@ -120,6 +150,30 @@ def top_k_error(top: DataFrame, estimates: DataFrame, specs: DataFrame) -> DataF
                     (F.coalesce("_s", F.lit(0.0)) / F.col("k")).alias("avg_rel_error")))
 
 
+def largest_changes(earlier: DataFrame, later: DataFrame, rows: DataFrame, specs: DataFrame) -> DataFrame:
+    """``(spec_id, rank, item, freq_before, freq_after, change_estimate)``: each launch's top K changes.
+
+    ``earlier`` and ``later`` are histograms of two parts of a stream.  Each is
+    sketched, and the difference of the sketches estimates by how much every item
+    of either part changed.  The largest estimates, up or down, are ranked first,
+    ties to the smaller item.
+    """
+    cells = subtract_sketches(build_sketch(later, rows), build_sketch(earlier, rows))
+    both = (earlier.select("spec_id", "item", F.col("freq").alias("before"), F.lit(0).cast("long").alias("after"))
+            .unionByName(later.select("spec_id", "item", F.lit(0).cast("long").alias("before"),
+                                      F.col("freq").alias("after")))
+            .groupBy("spec_id", "item").agg(F.sum("before").alias("freq_before"), F.sum("after").alias("freq_after")))
+    seen = materialize(both)
+    change = (estimate_frequencies(seen.withColumn("freq", F.col("freq_after") - F.col("freq_before")), cells, rows)
+              .select("spec_id", "item", F.col("estimate").alias("change_estimate")))
+    most = int(specs.agg(F.max("top_k")).first()[0] or 0)
+    rank = F.row_number().over(Window.partitionBy("spec_id").orderBy(F.desc(F.abs("change_estimate")), "item"))
+    top = change.withColumn("rank", rank).where(F.col("rank") <= most)
+    return (top.join(specs.select("spec_id", "top_k"), "spec_id").where(F.col("rank") <= F.col("top_k"))
+            .join(seen, ["spec_id", "item"])
+            .select("spec_id", F.col("rank").cast("int"), "item", "freq_before", "freq_after", "change_estimate"))
+
+
 def heavy_hitters(estimates: DataFrame, lengths: DataFrame, share: float = 0.01) -> DataFrame:
     """Items whose estimate reaches ``share`` of the launch's in-interval length."""
     return (estimates.join(lengths.select("spec_id", "length"), "spec_id")

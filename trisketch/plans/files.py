@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators import coloring as col
 from ..operators import graph as g
+from ..operators import growth
 from ..session import materialize, new_work_dir
 from ..sources import edge_files as ef
 from ..sources.tables import Tables
-from .common import launches_on
+from .common import DEFAULT_COLORS, DEFAULT_SALT, launches_on
 from .estimates import _median_estimates, _report
 
 STRICT_GRAPH = 202
@@ -76,3 +77,48 @@ def file_triangle_estimates(spark: SparkSession, data_dir: str, target: str | No
     return (launches.join(n_edges, "graph_id", "left").join(med, "run_id", "left").join(part, "run_id", "left")
             .select("run_id", "graph_id", F.coalesce("n_edges", F.lit(0)).cast("long").alias("n_edges"),
                     "colors", "repetitions", "color_estimate", "partition_estimate"))
+
+
+def edge_delivery_growth(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Edges and triangles that each delivered file adds to its graph, and the totals after it.
+
+    Each graph's latest file comes as a delivery of its own, counted from the
+    saved edges of all earlier files.  Running again with the same ``work_dir``
+    delivers every file once more, which changes nothing.
+    """
+    lines = Tables(spark, data_dir).edge_lines
+    root = work_dir or new_work_dir(spark, "edge-growth")
+    latest = materialize(lines.groupBy("graph_id").agg(F.max("file_name").alias("file_name")))
+    for how in ("left_anti", "left_semi"):
+        growth.deliver_edge_files(lines.join(latest, ["graph_id", "file_name"], how), root)
+    return growth.read_growth(spark, root)
+
+
+def text_file_estimates(spark: SparkSession, path: str, hash_coeffs: DataFrame, target: str | None = None,
+                        strict: bool = False, colors: int = DEFAULT_COLORS, repetitions: int = 5,
+                        salt: int = DEFAULT_SALT) -> DataFrame:
+    """Edge count and both triangle estimates of each text file under ``path``, a graph of its own.
+
+    Invalid lines go to the quarantine table under ``target``, with file, line
+    number and text.  With ``strict`` the first of them fails the job instead.
+    """
+    lines = ef.read_edge_text(spark, path)
+    if strict:
+        ef.strict_edge_scan(lines)
+    by_name = F.row_number().over(Window.orderBy("file_name")).cast("long").alias("graph_id")
+    names = materialize(lines.select("file_name").distinct().select("file_name", by_name))
+    lines = lines.drop("graph_id").join(names, "file_name")
+    paths = ef.ingest_edge_files(lines, target or new_work_dir(spark, "edge-text"))
+    report = ef.read_ingested(spark, paths["file_report"], "file_report")
+    canon = materialize(g.canonical_edges(ef.read_ingested(spark, paths["edges"], "edges")))
+    runs = hash_coeffs.where(F.col("row_id") < repetitions).select(
+        F.col("row_id").alias("repetition"), F.lit(colors).alias("colors"), "a", "b")
+    ids = names.select("graph_id")
+    color = col.median_estimate(col.node_color_estimates(canon, runs, ["repetition"], graphs=ids), ["graph_id"])
+    split = spark.range(1).select(F.lit(colors).alias("colors"), F.lit(salt).cast("long").alias("split_salt"))
+    part = col.edge_partition_estimates(canon, split, graphs=ids)
+    return (names.join(report.drop("graph_id"), "file_name")
+            .join(color.withColumnRenamed("estimate", "color_estimate"), "graph_id")
+            .join(part.select("graph_id", F.col("estimate").alias("partition_estimate")), "graph_id")
+            .select("file_name", F.col("n_valid").alias("n_edges"), "n_invalid", "color_estimate",
+                    "partition_estimate"))

@@ -1,7 +1,8 @@
 """Catalogue jobs over the edge table: cleaning, degrees and exact triangles.
 
-Every function takes a session and the folder holding the tables and returns
-a lazy DataFrame; nothing is collected.
+Every function takes a session and the folder holding the tables and returns a
+DataFrame.  Tables that several steps read are written first; no result is
+collected.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from ..operators import components
 from ..operators import graph as g
 from ..operators import triangles as tr
+from ..operators import truss
 from ..session import materialize
 from ..sources.tables import Tables
 from .common import edge_graph_ids, file_pairs, table_canonical
@@ -154,3 +156,8 @@ def connected_components(spark: SparkSession, data_dir: str) -> DataFrame:
     sizes = found.groupBy("graph_id", "component").agg(F.count(F.lit(1)).alias("n_vertices"))
     return (found.join(materialize(sizes), ["graph_id", "component"])
             .select("graph_id", "vertex", "component", "n_vertices"))
+
+
+def edge_trussness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How strong a triangle-connected core each simple edge belongs to."""
+    return truss.edge_trussness(table_canonical(Tables(spark, data_dir)))

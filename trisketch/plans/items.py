@@ -7,9 +7,13 @@ from pyspark.sql import functions as F
 
 from ..operators import frequency as fq
 from ..operators import sketch as sk
+from ..session import materialize
 from ..sources.items import parse_items
 from ..sources.tables import Tables
 
+# First one-second batch of the stream's second five minutes.
+SECOND_HALF = 300
+
 
 def port_items(t: Tables) -> DataFrame:
     """``(port, batch_id, item)`` of every valid line."""
@@ -241,3 +245,23 @@ def stream_batch_admission(spark: SparkSession, data_dir: str) -> DataFrame:
     return (b.select("spec_id", "batch_id", "n_items", before.alias("items_before"), "max_items")
             .select("spec_id", "batch_id", "n_items", "items_before",
                     (F.col("items_before") < F.col("max_items")).alias("accepted")))
+
+
+def item_rank_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every item of each port ranked by frequency, with the stream's share down to that rank."""
+    freqs = materialize(fq.item_frequencies(port_items(Tables(spark, data_dir)), "port"))
+    totals = freqs.groupBy("port").agg(F.sum("freq").alias("total"))
+    return (fq.ranked_items(freqs, "port").join(totals, "port")
+            .select("port", "rank", "item", "freq", "cumulative",
+                    (F.col("cumulative") / F.col("total")).alias("share")))
+
+
+def sketch_item_changes(spark: SparkSession, data_dir: str, from_batch: int = SECOND_HALF) -> DataFrame:
+    """Items whose frequency changed most from ``from_batch`` on, by the difference of two sketches."""
+    t = Tables(spark, data_dir)
+    specs = t.sketch_specs
+    later = F.col("batch_id") >= from_batch
+    halves = materialize(port_items(t).groupBy("port", "item", later.alias("later"))
+                         .agg(F.count(F.lit(1)).alias("freq")))
+    earlier, after = (fq.spec_frequencies(halves.where(c), specs) for c in ("not later", "later"))
+    return sk.largest_changes(earlier, after, _rows(t, specs), specs)

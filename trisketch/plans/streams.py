@@ -158,3 +158,20 @@ def stream_heavy_hitters(spark: SparkSession, data_dir: str, work_dir: str | Non
     est = sk.estimate_frequencies(freqs, cells, rows)
     return sk.heavy_hitters(est, fq.f2_moments(freqs, "spec_id")).select(
         F.col("spec_id").cast("int"), "item", F.col("freq").cast("long"), "estimate")
+
+
+def minute_top_items(spark: SparkSession, data_dir: str, work_dir: str | None = None, k: int = 10) -> DataFrame:
+    """The ``k`` most frequent items of each port in every minute, late lines included."""
+    state, ckpt = _dirs(spark, "minute-items", work_dir)
+    jobs.ingest_minute_counts(item_table_stream(spark, data_dir), state, ckpt)
+    return fq.ranked_top_k(jobs.read_minute_counts(spark, state), k, ["port", "minute"])
+
+
+def sketch_window_f2(spark: SparkSession, data_dir: str, work_dir: str | None = None, minutes: int = 5) -> DataFrame:
+    """Normalised second moment of each launch's last ``minutes``, from one saved sketch per minute."""
+    t = Tables(spark, data_dir)
+    specs = t.sketch_specs
+    rows = sk.sketch_rows(specs, t.hash_coeffs)
+    state, ckpt = _dirs(spark, "minute-sketches", work_dir)
+    jobs.ingest_minute_sketches(item_table_stream(spark, data_dir), specs, rows, state, ckpt)
+    return sk.window_f2(*jobs.read_minute_sketches(spark, state), minutes)

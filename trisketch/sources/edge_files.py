@@ -9,7 +9,7 @@ costs nothing but its own row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.parsing import edge_line_fields
@@ -33,23 +33,35 @@ INGESTED_SCHEMAS = {
 ALWAYS_SET = {"edges": "src", "quarantine": "reason", "file_report": "n_lines"}
 
 
-def read_edge_text(spark: SparkSession, paths: str | list[str],
-                   graph_id: int | None = None) -> DataFrame:
-    """Raw text files as ``(file_name, line_no, graph_id, line)``.
+def read_edge_text(spark: SparkSession, paths: str | list[str], graph_id: int | None = None) -> DataFrame:
+    """Text files as parsed lines, written once: the columns of :func:`parse_edge_lines`.
 
-    Plain text splits carry no line numbers, so ``line_no`` is null here;
-    a line table that numbers lines at delivery keeps them.
+    A line ends at LF, CR or CR LF.  Files are read in splits, by many tasks if
+    they are large.  Each task numbers the lines of its splits, and the lengths of
+    the splits before one give its first line number.  ``line`` is kept for invalid
+    lines only.
     """
-    df = spark.read.text(paths).select(
-        F.col("_metadata.file_path").alias("file_name"),
-        F.lit(None).cast("long").alias("line_no"),
-        F.lit(graph_id).cast("long").alias("graph_id"),
+    split = ["file_name", "_split"]
+    raw = spark.read.text(paths).select(
+        F.col("_metadata.file_path").alias("file_name"), F.col("_metadata.file_block_start").alias("_split"),
+        F.monotonically_increasing_id().alias("_row"), F.lit(graph_id).cast("long").alias("graph_id"),
         F.col("value").alias("line"))
-    return df
+    f = edge_line_fields(F.col("line"))
+    parsed = materialize(raw.select(
+        *split, "_row", "graph_id", F.when(f["reason"].isNotNull(), F.col("line")).alias("line"),
+        f["src"].alias("src"), f["dst"].alias("dst"), f["reason"].alias("reason")))
+    before = F.sum("n").over(Window.partitionBy("file_name").orderBy("_split")
+                             .rowsBetween(Window.unboundedPreceding, -1))
+    splits = materialize(parsed.groupBy(*split).agg(F.count(F.lit(1)).alias("n"), F.min("_row").alias("_first"))
+                         .withColumn("_before", F.coalesce(before, F.lit(0))))
+    number = (F.col("_before") + F.col("_row") - F.col("_first") + 1).alias("line_no")
+    return parsed.join(splits, split).select("file_name", number, "graph_id", "line", "src", "dst", "reason")
 
 
 def parse_edge_lines(lines: DataFrame) -> DataFrame:
-    """Every line with ``src``, ``dst`` and ``reason`` (null when valid)."""
+    """Every line with ``src``, ``dst`` and ``reason`` (null when valid); parsed lines stay as they are."""
+    if "reason" in lines.columns:
+        return lines
     f = edge_line_fields(F.col("line"))
     return lines.select(*[c for c in EDGE_LINE_COLUMNS if c in lines.columns],
                         f["src"].alias("src"), f["dst"].alias("dst"),
@@ -76,10 +88,9 @@ def strict_edge_scan(lines: DataFrame) -> DataFrame:
     and no limit can skip the check.  The error names file, line and reason.
     """
     p = parse_edge_lines(lines)
-    bad = p.where(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason").first()
+    bad = p.where(F.col("reason").isNotNull()).select("file_name", "line_no", "reason").first()
     if bad:
-        place = bad["line_no"] if bad["line_no"] is not None else repr(bad["line"])
-        raise ValueError(f"invalid edge line {bad['file_name']}:{place} ({bad['reason']})")
+        raise ValueError(f"invalid edge line {bad['file_name']}:{bad['line_no']} ({bad['reason']})")
     return p.select("file_name", "line_no", "src", "dst")
 
 
@@ -110,8 +121,8 @@ def ingest_edge_files(lines: DataFrame, target: str) -> dict[str, str]:
     is overwritten with an empty row, which :func:`read_ingested` leaves out.
     Returns the three table paths.
     """
-    p = parse_edge_lines(lines)
-    report = materialize(file_quality(lines))
+    p = materialize(parse_edge_lines(lines)) if "reason" not in lines.columns else lines
+    report = materialize(file_quality(p))
     paths = {name: f"{target.rstrip('/')}/{name}" for name in INGESTED_SCHEMAS}
     good = (p.where(F.col("reason").isNull())
             .select("file_name", "line_no", "graph_id", "src", "dst"))
@@ -119,7 +130,7 @@ def ingest_edge_files(lines: DataFrame, target: str) -> dict[str, str]:
            .select("file_name", "line_no", "graph_id", "line", "reason"))
     # Rows are spread by file and line-number chunk, so one huge file is
     # written by many tasks (one Parquet file each) rather than by one.
-    chunk = F.floor(F.coalesce(F.col("line_no"), F.lit(0)) / F.lit(LINES_PER_WRITE_TASK))
+    chunk = F.floor(F.col("line_no") / F.lit(LINES_PER_WRITE_TASK))
     tables = {"edges": (good, report.where("n_valid > 0"), [chunk]),
               "quarantine": (bad, report.where("n_invalid > 0"), [chunk]),
               "file_report": (report, report, [])}

@@ -52,6 +52,21 @@ def read_epochs(spark: SparkSession, root: str, table: str, schema: str,
     return df
 
 
+def last_epoch(spark: SparkSession, root: str) -> int:
+    """The latest committed epoch, or -1."""
+    commits = f"{root.rstrip('/')}/commits"
+    if not path_exists(spark, commits):
+        return -1
+    last = spark.read.schema("epoch_marker bigint").parquet(commits).agg(F.max("epoch_marker")).first()[0]
+    return -1 if last is None else last
+
+
+def read_snapshot(spark: SparkSession, root: str, table: str, schema: str, epoch_id: int) -> DataFrame:
+    """Rows that one epoch wrote to ``table``; none if it wrote nothing."""
+    path = epoch_path(root, table, epoch_id)
+    return spark.read.schema(schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
+
+
 def latest_per_key(df: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
     """Each key's values from its latest epoch (update-mode snapshots)."""
     s = F.struct(F.col("epoch"), *[F.col(v) for v in values])

@@ -1,19 +1,19 @@
 """Streaming jobs over item lines.
 
-Three shapes, all restartable from their checkpoint:
+Four shapes, all restartable from their checkpoint:
 
 * ``ingest_item_deltas``: every micro-batch writes its per-(port, batch,
   item) counts and per-(port, batch) invalid counts as epoch-keyed deltas.
 * ``running_lengths`` / ``running_frequencies`` / ``running_sketch``:
   Structured Streaming aggregations whose state is the running result; the
   sketch's state is at most ``depth * width`` cells per launch.
-* ``bounded_launches``: the stop rule.  One ``foreachBatch`` decides, per
-  launch, which logical batches are admitted (those whose earlier admitted
-  items number fewer than ``max_items``), and writes length, histogram and
-  sketch deltas of exactly those batches, so all three stop on the same
-  batch.  The decision is a running sum that starts from the totals the
-  epoch before saved, one row per launch, so a replayed epoch is admitted or
-  dropped exactly as before.
+* ``ingest_minute_counts`` / ``ingest_minute_sketches``: counts and sketches by
+  the minute in which lines were received, late ones included.
+* ``bounded_launches``: the stop rule.  A launch admits the logical batches
+  before which fewer than ``max_items`` items came.  Each epoch saves the
+  lengths of the batches admitted so far and writes histogram and sketch
+  deltas by batch, so that length, histogram and sketch stop on the same
+  batch, however files split or order the batches.
 
 Logical batches are the ``batch_id`` of each line (the receiver's one-second
 batches); a micro-batch may hold several of them, taken in ``batch_id``
@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from ..functions.hashing import affine_hash, sign_hash
 from ..session import materialize
 from ..sources.items import parse_items
-from .epochs import commit_epoch, latest_per_key, read_epochs, write_epoch
+from .epochs import commit_epoch, last_epoch, latest_per_key, read_epochs, read_snapshot, write_epoch
 from .runner import guard_state, run_to_completion, start_available_now
 
 
@@ -156,116 +156,174 @@ def read_running_sketch(spark: SparkSession, root: str) -> DataFrame:
     return latest_per_key(d, ["spec_id", "row_id", "bucket"], ["counter"])
 
 
+# --- item counts and sketches by minute -------------------------------------
+
+def _minute() -> F.Column:
+    return F.date_trunc("minute", "received_at").alias("minute")
+
+
+def ingest_minute_counts(stream: DataFrame, root: str, checkpoint: str,
+                         timeout_s: float | None = None, should_stop=None) -> None:
+    """Write ``minute_counts`` (port, minute, item, n) per epoch.
+
+    An item belongs to the minute in which it was received, whichever batch
+    brings it; a late line adds to its minute when it comes.
+    """
+    def sink(df: DataFrame, epoch_id: int) -> None:
+        counts = (parse_items(df, on_error="drop").groupBy("port", _minute(), "item")
+                  .agg(F.count(F.lit(1)).alias("n")))
+        write_epoch(counts, root, "minute_counts", epoch_id)
+        commit_epoch(df.sparkSession, root, epoch_id)
+
+    run_to_completion(start_available_now(stream, checkpoint, sink), timeout_s, should_stop)
+
+
+def read_minute_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Committed ``(port, minute, item, freq)``, late lines included."""
+    d = read_epochs(spark, root, "minute_counts", "port int, minute timestamp, item bigint, n bigint")
+    return d.groupBy("port", "minute", "item").agg(F.sum("n").cast("long").alias("freq"))
+
+
+def ingest_minute_sketches(stream: DataFrame, specs: DataFrame, rows: DataFrame, root: str, checkpoint: str,
+                           timeout_s: float | None = None, should_stop=None) -> None:
+    """Write one Count Sketch per launch and minute, as ``minute_cells``, and its length per epoch.
+
+    Sketches add up, so those of neighbouring minutes answer for any longer
+    window.  A restart under other launch parameters is refused.
+    """
+    spark = stream.sparkSession
+    guard_state(spark, checkpoint, sketch_params(spark, rows))
+    bounds = specs.select("spec_id", "port", "range_lo", "range_hi")
+
+    def sink(df: DataFrame, epoch_id: int) -> None:
+        items = parse_items(df, on_error="drop").select("port", _minute(), "item").join(bounds, "port")
+        freqs = materialize(items.where(F.col("item").between(F.col("range_lo"), F.col("range_hi")))
+                            .groupBy("spec_id", "minute", "item").agg(F.count(F.lit(1)).alias("freq")))
+        cells = (freqs.join(rows, "spec_id")
+                 .select("spec_id", "minute", "row_id",
+                         affine_hash("item", F.col("a"), F.col("b"), F.col("width")).alias("bucket"),
+                         (sign_hash("item", F.col("c3"), F.col("c2"), F.col("c1"), F.col("c0")).cast("long")
+                          * F.col("freq")).alias("delta"))
+                 .groupBy("spec_id", "minute", "row_id", "bucket").agg(F.sum("delta").alias("counter")))
+        write_epoch(cells, root, "minute_cells", epoch_id)
+        write_epoch(freqs.groupBy("spec_id", "minute").agg(F.sum("freq").alias("n")), root, "minute_lengths", epoch_id)
+        commit_epoch(df.sparkSession, root, epoch_id)
+
+    run_to_completion(start_available_now(stream, checkpoint, sink), timeout_s, should_stop)
+
+
+def read_minute_sketches(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """Committed ``(spec_id, minute, row_id, bucket, counter)`` and ``(spec_id, minute, n)``."""
+    cells = read_epochs(spark, root, "minute_cells",
+                        "spec_id int, minute timestamp, row_id int, bucket int, counter bigint")
+    lengths = read_epochs(spark, root, "minute_lengths", "spec_id int, minute timestamp, n bigint")
+    return (cells.groupBy("spec_id", "minute", "row_id", "bucket").agg(F.sum("counter").cast("long").alias("counter")),
+            lengths.groupBy("spec_id", "minute").agg(F.sum("n").cast("long").alias("n")))
+
+
 # --- the stop rule ----------------------------------------------------------
 
-TOTALS = "spec_id int, total bigint, last_batch bigint"
+LENGTHS = "spec_id int, batch_id bigint, n_items bigint"
 
 
 class _BoundedSink:
     """``foreachBatch`` body of :func:`bounded_launches`."""
 
     def __init__(self, root: str, launches: list[dict], rows: DataFrame | None,
-                 keep_histogram: bool):
+                 keep_histogram: bool, in_order: bool):
         self.root = root
         self.launches = launches
         self.rows = rows
         self.keep_histogram = keep_histogram
+        self.in_order = in_order
         self.finished = False
 
-    def _saved_totals(self, spark: SparkSession, epoch_id: int) -> DataFrame:
-        """Admitted items and last admitted batch of each launch before this epoch."""
-        saved = read_epochs(spark, self.root, "totals", TOTALS, before=epoch_id)
-        return saved.where(F.col("epoch") == F.lit(int(epoch_id) - 1)).drop("epoch")
-
-    def _admission(self, lengths: DataFrame, launches: DataFrame, saved: DataFrame) -> DataFrame:
-        """Each launch's batches of this micro-batch, with ``admitted``.
+    def _admitted(self, found: DataFrame, launches: DataFrame, epoch_id: int) -> DataFrame:
+        """``(spec_id, batch_id, n_items)``: each launch's batches below its threshold so far.
 
-        The rest of a batch that an earlier micro-batch admitted is admitted
-        too: a batch counts in full.
+        A batch that is not admitted now never will be: what comes later can
+        only add to the items before it.
         """
+        spark = found.sparkSession
+        saved = read_snapshot(spark, self.root, "lengths", LENGTHS, epoch_id - 1)
+        lengths = saved.unionByName(found).groupBy("spec_id", "batch_id").agg(F.sum("n_items").alias("n_items"))
         w = Window.partitionBy("spec_id").orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)
-        before = F.coalesce("total", F.lit(0)) + F.coalesce(F.sum("n_items").over(w), F.lit(0))
-        admitted = (F.col("max_items").isNull() | (before < F.col("max_items"))
-                    | F.col("batch_id").eqNullSafe(F.col("last_batch")))
-        return (lengths.join(launches, "port").join(saved, "spec_id", "left")
-                .select("spec_id", "port", "batch_id", "n_items", admitted.alias("admitted")))
+        before = F.coalesce(F.sum("n_items").over(w), F.lit(0))
+        return (lengths.join(launches.select("spec_id", "max_items"), "spec_id").withColumn("before", before)
+                .where(F.col("max_items").isNull() | (F.col("before") < F.col("max_items")))
+                .select("spec_id", "batch_id", "n_items"))
+
+    def _all_crossed(self, admitted: DataFrame, found: DataFrame, launches: DataFrame) -> bool:
+        """Whether each launch has reached its threshold and seen a later batch."""
+        total = admitted.groupBy("spec_id").agg(F.sum("n_items").alias("total"), F.max("batch_id").alias("last"))
+        newest = found.groupBy("spec_id").agg(F.max("batch_id").alias("newest"))
+        done = (F.col("total") >= F.col("max_items")) & (F.col("newest") > F.col("last"))
+        state = launches.join(total, "spec_id", "left").join(newest, "spec_id", "left")
+        return state.where(~F.coalesce(done, F.lit(False))).isEmpty()
 
     def __call__(self, df: DataFrame, epoch_id: int) -> None:
         spark = df.sparkSession
-        p = (_parsed(df, epoch_id).where(F.col("item").isNotNull())
-             .select("port", "batch_id", "item").persist(StorageLevel.MEMORY_AND_DISK))
-        try:
-            launches = spark.createDataFrame(
-                [(x["spec_id"], x["port"], x["range_lo"], x["range_hi"], x["max_items"]) for x in self.launches],
-                "spec_id int, port int, range_lo bigint, range_hi bigint, max_items bigint")
-            bounds = launches.select("spec_id", "range_lo", "range_hi")
-            saved = self._saved_totals(spark, epoch_id)
-            lengths = p.groupBy("port", "batch_id").agg(F.count(F.lit(1)).alias("n_items"))
-            batches = materialize(self._admission(lengths, launches.select("spec_id", "port", "max_items"), saved))
-            acc = batches.where("admitted")
-            # One row per launch.  More of the crossing batch can follow in the next
-            # micro-batch, so a launch is done only when a later batch has arrived.
-            new = batches.groupBy("spec_id").agg(
-                F.sum(F.when(F.col("admitted"), F.col("n_items"))).alias("new_items"),
-                F.max(F.when(F.col("admitted"), F.col("batch_id"))).alias("new_last"),
-                F.max("batch_id").alias("newest"))
-            totals = materialize(
-                launches.select("spec_id", "max_items").join(saved, "spec_id", "left").join(new, "spec_id", "left")
-                .select("spec_id", "max_items", "newest",
-                        (F.coalesce("total", F.lit(0)) + F.coalesce("new_items", F.lit(0))).alias("total"),
-                        F.greatest("new_last", "last_batch").alias("last_batch")))
-            done = (F.col("total") >= F.col("max_items")) & (F.col("newest") > F.col("last_batch"))
-            all_done = totals.where(~F.coalesce(done, F.lit(False))).isEmpty()
-            items = (p.join(acc.select("spec_id", "port", "batch_id"), ["port", "batch_id"])
-                     .join(bounds, "spec_id")
-                     .where(F.col("item").between(F.col("range_lo"), F.col("range_hi"))))
-            freqs = items.groupBy("spec_id", "item").agg(F.count(F.lit(1)).alias("freq"))
-            if self.keep_histogram:
-                write_epoch(freqs, self.root, "freqs", epoch_id)
-            if self.rows is not None:
-                probes = freqs.join(self.rows, "spec_id").select(
-                    "spec_id", "row_id",
-                    affine_hash(F.col("item"), F.col("a"), F.col("b"), F.col("width")).alias("bucket"),
-                    (sign_hash(F.col("item"), F.col("c3"), F.col("c2"), F.col("c1"), F.col("c0"))
-                     .cast("long") * F.col("freq")).alias("delta"))
-                cells = probes.groupBy("spec_id", "row_id", "bucket").agg(F.sum("delta").alias("counter"))
-                write_epoch(cells, self.root, "cells", epoch_id)
-            write_epoch(acc.select("spec_id", "batch_id", "n_items").coalesce(1), self.root, "lengths", epoch_id)
-            write_epoch(totals.select("spec_id", "total", "last_batch").coalesce(1), self.root, "totals", epoch_id)
-            commit_epoch(spark, self.root, epoch_id)
-            self.finished = all_done
-        finally:
-            p.unpersist()
+        launches = spark.createDataFrame(
+            [(x["spec_id"], x["port"], x["range_lo"], x["range_hi"], x["max_items"]) for x in self.launches],
+            "spec_id int, port int, range_lo bigint, range_hi bigint, max_items bigint")
+        # Counted once: lengths, histogram and sketch all follow from it.
+        counts = materialize(_parsed(df, epoch_id).where(F.col("item").isNotNull())
+                             .groupBy("port", "batch_id", "item").agg(F.count(F.lit(1)).alias("n")))
+        found = (counts.groupBy("port", "batch_id").agg(F.sum("n").alias("n_items"))
+                 .join(launches.select("spec_id", "port"), "port").select("spec_id", "batch_id", "n_items"))
+        admitted = materialize(self._admitted(found, launches, epoch_id))
+        freqs = (counts.join(launches, "port")
+                 .where(F.col("item").between(F.col("range_lo"), F.col("range_hi")))
+                 .join(admitted.select("spec_id", "batch_id"), ["spec_id", "batch_id"], "left_semi")
+                 .select("spec_id", "batch_id", "item", F.col("n").alias("freq")))
+        if self.keep_histogram:
+            write_epoch(freqs, self.root, "freqs", epoch_id)
+        if self.rows is not None:
+            probes = freqs.join(self.rows, "spec_id").select(
+                "spec_id", "batch_id", "row_id",
+                affine_hash(F.col("item"), F.col("a"), F.col("b"), F.col("width")).alias("bucket"),
+                (sign_hash(F.col("item"), F.col("c3"), F.col("c2"), F.col("c1"), F.col("c0"))
+                 .cast("long") * F.col("freq")).alias("delta"))
+            cells = probes.groupBy("spec_id", "batch_id", "row_id", "bucket").agg(F.sum("delta").alias("counter"))
+            write_epoch(cells, self.root, "cells", epoch_id)
+        write_epoch(admitted.coalesce(1), self.root, "lengths", epoch_id)
+        commit_epoch(spark, self.root, epoch_id)
+        self.finished = self.in_order and self._all_crossed(admitted, found, launches)
 
 
 def bounded_launches(stream: DataFrame, launches: list[dict], root: str, checkpoint: str,
                      rows: DataFrame | None = None, keep_histogram: bool = True,
-                     timeout_s: float | None = None) -> None:
+                     timeout_s: float | None = None, in_order: bool = False) -> None:
     """Run the stop rule for every launch over one stream.
 
     ``launches`` are dicts with ``spec_id``, ``port``, ``range_lo``,
     ``range_hi`` and ``max_items`` (None: no threshold).  ``rows`` are the
     sketch rows of the launches (omit to keep only lengths and the
-    histogram).  The query stops once every launch has crossed its threshold
-    and seen a later batch, or when the input runs out.
+    histogram).  Files may bring batches in any order.  Only with ``in_order``,
+    for a source that brings them by rising ``batch_id``, does the query stop
+    as soon as every launch has crossed its threshold and seen a later batch.
     """
     spark = stream.sparkSession
     params = {"launches": sorted(launches, key=lambda x: x["spec_id"]),
               "rows": sketch_params(spark, rows) if rows is not None else None,
               "histogram": keep_histogram}
     guard_state(spark, checkpoint, params)
-    sink = _BoundedSink(root, launches, rows, keep_histogram)
+    sink = _BoundedSink(root, launches, rows, keep_histogram, in_order)
     q = start_available_now(stream, checkpoint, sink)
     run_to_completion(q, timeout_s, should_stop=lambda: sink.finished)
 
 
 def read_bounded(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    """Committed state of :func:`bounded_launches`: lengths, freqs and cells."""
-    lengths = read_epochs(spark, root, "lengths", "spec_id int, batch_id bigint, n_items bigint")
-    freqs = read_epochs(spark, root, "freqs", "spec_id int, item bigint, freq bigint")
-    cells = read_epochs(spark, root, "cells", "spec_id int, row_id int, bucket int, counter bigint")
+    """Lengths, freqs and cells of the batches that :func:`bounded_launches` admitted in the end."""
+    lengths = read_snapshot(spark, root, "lengths", LENGTHS, last_epoch(spark, root))
+    batches = lengths.select("spec_id", "batch_id")
+    keys = ["spec_id", "batch_id"]
+    freqs = read_epochs(spark, root, "freqs", "spec_id int, batch_id bigint, item bigint, freq bigint")
+    cells = read_epochs(spark, root, "cells", "spec_id int, batch_id bigint, row_id int, bucket int, counter bigint")
     return {
-        "lengths": lengths.groupBy("spec_id", "batch_id").agg(F.sum("n_items").cast("long").alias("n_items")),
-        "freqs": freqs.groupBy("spec_id", "item").agg(F.sum("freq").cast("long").alias("freq")),
-        "cells": cells.groupBy("spec_id", "row_id", "bucket").agg(F.sum("counter").cast("long").alias("counter")),
+        "lengths": lengths,
+        "freqs": freqs.join(batches, keys, "left_semi").groupBy("spec_id", "item")
+        .agg(F.sum("freq").cast("long").alias("freq")),
+        "cells": cells.join(batches, keys, "left_semi").groupBy("spec_id", "row_id", "bucket")
+        .agg(F.sum("counter").cast("long").alias("counter")),
     }
