@@ -15,9 +15,8 @@ from pyspark.sql import functions as F
 from ..operators import frequency as fq
 from ..operators import sketch as sk
 from ..session import new_work_dir
-from ..sources.items import item_file_stream
-from ..sources.tables import Tables, table_path
-from ..streaming import jobs
+from ..sources.tables import SCHEMAS, Tables, table_path
+from ..streaming import bounded_state, jobs
 from ..streaming.runner import _fs, _local
 
 
@@ -30,16 +29,21 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
     return fs.exists(p) and fs.getFileStatus(p).isDirectory()
 
 
-def item_table_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int = 1000) -> DataFrame:
-    """The item-line table as a file stream (a folder of files, or one file).
+def table_stream(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int = 1000) -> DataFrame:
+    """A table as a file stream under its fixed schema (a folder of files, or one file).
 
     A long history is read in micro-batches of ``max_files_per_trigger`` files.
     """
-    path = table_path(data_dir, "item_lines")
+    path = table_path(data_dir, name)
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", max_files_per_trigger)
     if _is_dir(spark, path):
-        return item_file_stream(spark, path, max_files_per_trigger=max_files_per_trigger)
-    return item_file_stream(spark, data_dir, glob="item_lines.parquet",
-                            max_files_per_trigger=max_files_per_trigger)
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
+
+
+def item_table_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The item-line table as a file stream."""
+    return table_stream(spark, data_dir, "item_lines")
 
 
 def _dirs(spark: SparkSession, name: str, work_dir: str | None) -> tuple[str, str]:
@@ -175,3 +179,18 @@ def sketch_window_f2(spark: SparkSession, data_dir: str, work_dir: str | None =
     state, ckpt = _dirs(spark, "minute-sketches", work_dir)
     jobs.ingest_minute_sketches(item_table_stream(spark, data_dir), specs, rows, state, ckpt)
     return sk.window_f2(*jobs.read_minute_sketches(spark, state), minutes)
+
+
+def stream_frequent_items(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Items that make up one percent of their port's stream, from 400 counters for each port."""
+    state, ckpt = _dirs(spark, "frequent-items", work_dir)
+    bounded_state.frequent_items(item_table_stream(spark, data_dir), state, ckpt)
+    return bounded_state.read_frequent_items(spark, state)
+
+
+def edge_stream_triangles(spark: SparkSession, data_dir: str, work_dir: str | None = None,
+                          sizes: tuple[int, ...] = (20_000, 100_000), seed: int = 0) -> DataFrame:
+    """Triangles of each graph estimated from samples of fixed size of its edge stream."""
+    state, ckpt = _dirs(spark, "edge-sample", work_dir)
+    bounded_state.sampled_edges(table_stream(spark, data_dir, "edges"), state, ckpt, max(sizes), seed)
+    return bounded_state.sampled_triangles(spark, state, list(sizes))
