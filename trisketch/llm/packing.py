@@ -15,7 +15,9 @@ bounded size.
 
 from __future__ import annotations
 
+import json
 import os
+import unicodedata
 from functools import lru_cache
 from itertools import combinations
 
@@ -27,68 +29,101 @@ from pyspark.sql import functions as F
 from ..session import materialize
 from ..sources.tables import read_table
 
-GROUP_PIECES = 20_000
+GROUP_PIECES = 5_000
 FAN_IN = 64
-SEARCH_ROUNDS = 20
+# Groups are small but costly, so each gets a task of its own up to this number.
+MOST_TASKS = 4_096
 # A tokenised word is remembered until so many are; then the memory starts anew.
 KNOWN_WORDS = 700_000
+# Stands for the end of a word; words that hold this byte themselves are not plain.
+WORD_END = b"\x00"
+
+
+def _token_bytes(token: str, letters: dict[str, int]) -> bytes:
+    """A token's bytes, with ``WORD_END`` after those of a token that ends a word."""
+    end = token.endswith("</w>")
+    return bytes(letters[c] for c in (token[:-4] if end else token)) + (WORD_END if end else b"")
+
+
+def _merge_ranks(model: dict) -> tuple[dict[bytes, int], np.ndarray]:
+    """The rank of each mergeable byte string, in order of merging, and the token id of each rank.
+
+    A word's last byte first merges with the word's end.
+    """
+    shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in shown]
+    letters = {chr(b): b for b in shown} | {chr(256 + k): b for k, b in enumerate(others)}
+    merges = ["".join(m if isinstance(m, list) else m.split(" ")) for m in model["merges"]]
+    order = [c + "</w>" for c in letters] + merges + list(letters)
+    ranks = {_token_bytes(t, letters): rank for rank, t in enumerate(order)}
+    return ranks, np.array([model["vocab"][t] for t in order], dtype="<u4")
+
+
+def _plain(word: str) -> bool:
+    """Whether a word is made of lower-case letters that need no further normalisation."""
+    return word.isalpha() and word.islower() and (
+        word.isascii() or (max(word) < "\u0600" and unicodedata.is_normalized("NFC", word)))
 
 
 class WordTokenizer:
     """Token ids of whole texts for a tokenizer that never joins text across white space.
 
     Words repeat a lot, so each distinct one is tokenised once and its ids, as
-    packed little-endian 32-bit integers, are looked up from then on.
+    packed little-endian 32-bit integers, are looked up from then on.  Plain words
+    go through a faster implementation of the same merges.
     """
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        import tiktoken
         from tokenizers import Tokenizer
         self._tok = Tokenizer.from_file(path)
-        vocab = self._tok.get_vocab(with_added_tokens=True)
-        self._ends = np.zeros(max(vocab.values()) + 1, dtype=bool)
-        self._ends[[i for t, i in vocab.items() if t.endswith("</w>")]] = True
+        with open(path, encoding="utf-8") as fh:
+            ranks, self._ids = _merge_ranks(json.load(fh)["model"])
+        self._fast = tiktoken.Encoding("words", pat_str=r"[^\x00]+\x00", mergeable_ranks=ranks, special_tokens={})
+        self._ends = np.zeros(len(ranks), dtype=bool)
+        self._ends[[rank for token, rank in ranks.items() if token.endswith(WORD_END)]] = True
+        self._marks = {m: self._encode([m.decode()])[0] for m in (b".", b",")}
         self._known: dict[bytes, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         found = self._tok.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, dtype="<u4").tobytes() for e in found]
 
-    def _encode_letters(self, words: list[str]) -> list[bytes]:
-        """Ids of words made of letters only, which end with exactly one word-end token."""
+    def _encode_plain(self, words: list[bytes]) -> list[bytes]:
+        """Ids of plain words; each word has exactly one token that ends it."""
         if not words:
             return []
-        ids = np.array(self._tok.encode(" ".join(words), add_special_tokens=False).ids, dtype="<u4")
-        ends = np.flatnonzero(self._ends[ids]) + 1
-        if len(ends) != len(words):  # lower-casing can split a rare letter
-            return self._encode(words)
-        raw, at = ids.tobytes(), [0, *(4 * ends).tolist()]
+        found = self._fast.encode_to_numpy((WORD_END.join(words) + WORD_END).decode())
+        raw = self._ids[found].tobytes()
+        at = [0, *(4 * np.flatnonzero(self._ends[found]) + 4).tolist()]
         return [raw[a:b] for a, b in zip(at, at[1:])]
 
-    def _learn(self, words: set[bytes]) -> None:
-        known = self._known
-        marks = {m: self._encode([m.decode()])[0] for m in (b".", b",", b"")}
-        letters, others = {}, []
-        for w in words:
-            mark = w[-1:] if w[-1:] in marks else b""
-            stem = (w[:-1] if mark else w).decode()
-            if stem.isalpha():
-                letters.setdefault(stem, []).append((w, marks[mark]))
+    def _learn(self, new: set[bytes]) -> None:
+        known, marks = self._known, self._marks
+        words = list(new)
+        plain, marked, others = [], [], []
+        for word, text in zip(words, b"\n".join(words).decode().split("\n")):
+            if _plain(text):
+                plain.append(word)
+            elif word[-1:] in marks and _plain(text[:-1]):
+                marked.append(word)
             else:
-                others.append(w)
-        for (_, uses), ids in zip(letters.items(), self._encode_letters(list(letters))):
-            for w, mark in uses:
-                known[w] = ids + mark
-        known.update(zip(others, self._encode([w.decode() for w in others])))
+                others.append(text)
+        plain += {w[:-1] for w in marked}.difference(known, plain)
+        known.update(zip(plain, self._encode_plain(plain)))
+        known.update({w: known[w[:-1]] + marks[w[-1:]] for w in marked})
+        known.update(zip([t.encode() for t in others], self._encode(others)))
 
     def __call__(self, texts: list[bytes]) -> list[bytes]:
         """Packed ids of each UTF-8 text."""
         # The names of special tokens are written <|name|> and are case-sensitive.
         split = [(t if b"<|" in t else t.lower()).split() for t in texts]
-        words = set().union(*split)
         if len(self._known) > KNOWN_WORDS:
             self._known.clear()
-        self._learn(words.difference(self._known))
+        new = set().union(*split).difference(self._known)
+        if new:
+            self._learn(new)
         get = self._known.__getitem__
         return [b"".join(map(get, w)) for w in split]
 
@@ -158,54 +193,100 @@ def best_fit(sizes: list[int], capacity: int) -> list[list[int]]:
 
 def _subsets(pieces: list[int], sizes: list[int], most: int) -> dict[int, tuple[int, ...]]:
     """One choice of up to ``most`` pieces for each total size that such choices have."""
-    one = {sizes[i]: (i,) for i in pieces}
-    out = {0: ()} | one
+    alike: dict[int, list[int]] = {}
+    for i in pieces:
+        alike.setdefault(sizes[i], []).append(i)
+    out = {0: ()} | {size: (same[0],) for size, same in alike.items()}
     if most > 1:
-        out = {sizes[i] + sizes[j]: (i, j) for i, j in combinations(pieces, 2)} | out
+        # More than two pieces of one size offer nothing new.
+        few = [i for same in alike.values() for i in same[:2]]
+        out = {sizes[i] + sizes[j]: (i, j) for i, j in combinations(few, 2)} | out
     return out
 
 
-def _exchange(a: list[int], b: list[int], sizes: list[int], room: int) -> bool:
-    """Make bin ``a`` as full as one move or exchange with ``b`` can; False if none does."""
+class _Offers:
+    """What open bins can give away in an exchange: no piece, one or two, by total size.
+
+    ``total``, ``pieces`` and ``owner`` have an entry for each offer; the offers of a
+    bin that has changed get the owner -1 and are cleared away from time to time.
+    """
+
+    def __init__(self, bins: list[list[int]], sizes: list[int], open_bins: list[int]):
+        self._bins, self._sizes = bins, sizes
+        self.total = self.pieces = self.owner = np.empty(0, dtype=np.int64)
+        self._add(open_bins)
+
+    def _add(self, changed: list[int]) -> None:
+        found = [(total, len(choice), k) for k in changed
+                 for total, choice in _subsets(self._bins[k], self._sizes, 2).items()]
+        new = np.array(found, dtype=np.int64).reshape(-1, 3).T
+        self.total, self.pieces, self.owner = (
+            np.concatenate(x) for x in zip((self.total, self.pieces, self.owner), new))
+
+    def renew(self, *changed: int) -> None:
+        self.owner[np.isin(self.owner, changed)] = -1
+        self._add([k for k in changed if self._bins[k]])
+        live = self.owner >= 0
+        if 2 * live.sum() < len(live):
+            self.total, self.pieces, self.owner = self.total[live], self.pieces[live], self.owner[live]
+
+
+def _best_exchange(giver: int, bins: list[list[int]], sizes: list[int], fill: np.ndarray, offers: _Offers,
+                   capacity: int) -> tuple[int, tuple[int, ...], tuple[int, ...]] | None:
+    """The bin, what it takes and what it gives, that raise the sum of squared fills most; None if nothing does.
+
+    The giver moves a piece, or exchanges one for one, two for one or one for two, with
+    a bin at least as full.  All offers are looked at in one pass.
+    """
+    full = fill[offers.owner]
+    able = (full >= fill[giver]) & (full < capacity) & (offers.owner != giver)
     best, choice = 0, None
-    for most_b, most_a in ((2, 1), (1, 2)):
-        gives = _subsets(a, sizes, most_a)
+    for most, most_back in ((1, 2), (2, 1)):
+        gives = _subsets(bins[giver], sizes, most)
         totals = np.array(sorted(gives))
-        for got, take in _subsets(b, sizes, most_b).items():
-            k = int(np.searchsorted(totals, got - room))
-            if k < len(totals) and got - totals[k] > best:
-                best, choice = got - int(totals[k]), (take, gives[int(totals[k])])
-    if choice is None:
-        return False
-    take, give = choice
-    a[:] = [i for i in a if i not in give] + list(take)
-    b[:] = [i for i in b if i not in take] + list(give)
-    return True
+        rows = np.flatnonzero(able & (offers.pieces <= most_back))
+        back, there = offers.total[rows], full[rows]
+        # The largest total that fits once the other bin has given its offer.
+        take = totals[np.searchsorted(totals, back + capacity - there, "right") - 1]
+        gain = take - back
+        worth = np.where(gain > 0, gain * (there - fill[giver] + gain), 0)
+        if len(rows) and worth.max() > best:
+            k = int(worth.argmax())
+            taker = int(offers.owner[rows[k]])
+            best = worth[k]
+            choice = taker, gives[int(take[k])], _subsets(bins[taker], sizes, most_back)[int(back[k])]
+    return choice
 
 
 def improve(bins: list[list[int]], sizes: list[int], capacity: int) -> list[list[int]]:
-    """Local search between bins with room, until none changes or the fewest possible are left.
+    """Local search between bins with room, until no exchange helps or the fewest possible bins are left.
 
-    In each round the emptiest bin gives to all others, fullest first, and then
-    each bin to the next fuller one.  ``SEARCH_ROUNDS`` bounds the effort.
+    Each bin, emptiest first, gives to fuller ones as long as that raises the sum of
+    squared fills.
     """
     fewest = -(-sum(sizes) // capacity)
-    fill = [sum(sizes[i] for i in b) for b in bins]
-    for _ in range(SEARCH_ROUNDS):
-        if len(bins) <= fewest:
-            break
-        order = sorted((k for k in range(len(bins)) if fill[k] < capacity), key=lambda k: fill[k])
+    # The last entry belongs to offers without an owner.
+    fill = np.array([sum(sizes[i] for i in b) for b in bins] + [capacity])
+    going = [k for k in range(len(bins)) if fill[k] < capacity]
+    left, changed = len(bins), True
+    offers = _Offers(bins, sizes, going if left > fewest else [])
+    while changed and left > fewest:
         changed = False
-        for giver, taker in [(order[0], k) for k in reversed(order[1:])] + list(zip(order, order[1:])):
-            if bins[giver] and fill[giver] <= fill[taker] < capacity and _exchange(
-                    bins[taker], bins[giver], sizes, capacity - fill[taker]):
-                changed = True
+        for giver in sorted(going, key=lambda k: fill[k]):
+            while bins[giver] and left > fewest:
+                found = _best_exchange(giver, bins, sizes, fill, offers, capacity)
+                if not found:
+                    break
+                taker, take, back = found
+                bins[taker] = [i for i in bins[taker] if i not in back] + list(take)
+                bins[giver] = [i for i in bins[giver] if i not in take] + list(back)
                 for k in (giver, taker):
                     fill[k] = sum(sizes[i] for i in bins[k])
-        bins, fill = [b for b in bins if b], [n for n in fill if n]
-        if not changed:
-            break
-    return bins
+                offers.renew(giver, taker)
+                left -= not bins[giver]
+                changed = True
+        going = [k for k in going if bins[k] and fill[k] < capacity]
+    return [b for b in bins if b]
 
 
 def _pack_group(order: list[str], capacity: int, level: int, last: bool):
@@ -250,7 +331,8 @@ def pack(pieces: DataFrame, order: list[str], capacity: int = 4096) -> DataFrame
     while True:
         last = groups == 1
         run = _pack_group(order, capacity, level, last)
-        packed = materialize(rows.groupBy("grp").applyInArrow(run, rows.schema))
+        spread = rows.repartition(min(groups, MOST_TASKS), "grp")
+        packed = materialize(spread.groupBy("grp").applyInArrow(run, rows.schema))
         closed = packed.where("sequence_id >= 0")
         done = closed if done is None else done.unionByName(closed)
         if last:
