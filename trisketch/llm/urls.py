@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from ..session import materialize
 from ..sources.tables import read_table
 
-# Bound of the training sample.
+# Bound of the training sample, in distinct labelled URLs.
 SAMPLE_URLS = 20_000
 # Weight, in URLs, of the overall block rate in a suffix's own rate.
 PRIOR = 20.0
@@ -112,10 +112,12 @@ def judge_urls(pages: DataFrame, rules: tuple[Rule, ...] = RULES, id_col: str =
     if not 0 < n_blocked < n:
         return rows.select(*out, F.coalesce("found.verdict", F.lit("allow")).alias("verdict"),
                            F.lit(None).cast("double").alias("score"))
-    share = int(min(1.0, SAMPLE_URLS / n) * (1 << 30))
-    sample = materialize(_lexical(rows.where("found is not null")
-                                  .where(F.pmod(F.xxhash64("url"), F.lit(1 << 30)) < share))
-                         .withColumn("label", blocked).coalesce(4))
+    # Each label gives up to half of the sample, so a rare one is there too; weights restore their proportion.
+    labelled = rows.where("found is not null").select("url", "host", "path", blocked.alias("label")).distinct()
+    shares = {r["label"]: min(1.0, SAMPLE_URLS / 2 / r["count"]) for r in labelled.groupBy("label").count().collect()}
+    share = F.when(F.col("label") == 1, shares[1.0]).otherwise(shares[0.0])
+    sample = materialize(_lexical(labelled.where(F.pmod(F.xxhash64("url"), F.lit(1 << 30)) < share * (1 << 30)))
+                         .withColumn("weight", 1 / share).coalesce(4))
     rate = n_blocked / n
     suffixes = materialize(rows.where("found is not null").groupBy(suffix_of(F.col("host")).alias("suffix")).agg(
         ((F.sum(blocked) + PRIOR * rate) / (F.count(F.lit(1)) + PRIOR)).alias("suffix_rate")))
@@ -124,7 +126,8 @@ def judge_urls(pages: DataFrame, rules: tuple[Rule, ...] = RULES, id_col: str =
         x = x.join(suffixes, "suffix", "left").fillna(rate, ["suffix_rate"])
         return VectorAssembler(inputCols=FEATURES, outputCol="features").transform(x)
 
-    model = GBTClassifier(maxIter=trees, maxDepth=depth, seed=0).fit(features(sample).select("features", "label"))
+    learner = GBTClassifier(maxIter=trees, maxDepth=depth, seed=0, weightCol="weight")
+    model = learner.fit(features(sample).select("features", "label", "weight"))
     judged = model.transform(features(_lexical(rows)).drop("prediction"))
     by_trees = F.when(F.col("prediction") == 1, "block").otherwise("allow")
     return judged.select(*out, F.coalesce("found.verdict", by_trees).alias("verdict"),
