@@ -41,14 +41,20 @@ SPELLINGS = {
 _PROSE = ("also and are disclaimer doctrines holder holders if in including interest interests is law laws license "
           "licenses like line more notice notices on or owners ownership patent permission resulting statement "
           "statements the then those to treaty").replace(" ", "|")
+TITLE = (
+    r"(the )?((mit|isc|x11|expat|((new|modified|revised|simplified) )?bsd( [23] clause)?|[23] clause bsd)"
+    r"( (new|modified|revised|simplified))?( or)? ?)+license( mit| isc| expat| x11| bsd [23] clause)?")
 UNLIKE_LINES = (
     rf"^(portions |parts )?copyright (copyright |the .*(authors|contributors|developers|foundation|project|regents|team)\b"
     rf"|(?!({_PROSE})\b))",
     r"^all rights reserved$",
-    r"^(the )?((mit|isc|x11|expat|((new|modified|revised|simplified) )?bsd( [23] clause)?|[23] clause bsd)"
-    r"( (new|modified|revised|simplified))?( or)? ?)+license( mit| isc| expat| x11| bsd [23] clause)?$",
+    rf"^{TITLE}$",
     r"^license$",
 )
+# How licences begin that come after a title and copyright statements, which can stand on the same line.
+OPENINGS = ("permission is hereby granted free of charge", "permission to use copy modify and",
+            "redistribution and use in source and binary forms")
+BEFORE_OPENING = rf"^({TITLE} )?((portions |parts )?copyright .*?)?(?=({'|'.join(OPENINGS)})\b)"
 # Licences can be given without what follows this line.
 LAST_LINE = "END OF TERMS AND CONDITIONS"
 
@@ -59,7 +65,7 @@ def canonical_lines(text: Column) -> Column:
     for written, meant in SPELLINGS.items():
         t = F.replace(t, F.lit(written), F.lit(meant))
     t = F.regexp_replace(t, r"[^\p{L}\p{N}\n\r]+", " ")
-    lines = F.transform(F.split(t, r"[\n\r]+"), lambda x: F.trim(x))
+    lines = F.transform(F.split(t, r"[\n\r]+"), lambda x: F.regexp_replace(F.trim(x), BEFORE_OPENING, ""))
     return F.filter(lines, lambda x: (x != "") & ~x.rlike("|".join(UNLIKE_LINES)))
 
 
