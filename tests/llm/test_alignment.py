@@ -97,3 +97,12 @@ def test_parts_of_a_long_text_join_up(monkeypatch):
 def test_no_tokens_at_all(spark, texts):
     df = spark.createDataFrame([(1, t) for t in texts], "doc_id long, text string")
     assert [tuple(r)[1:] for r in alignment.align_documents(df).collect()] == [(0, 0, 0, 0, 0, 0, "")] * len(texts)
+
+
+def test_documents_of_the_tables(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    rows = spark.read.parquet(folder + "/documents.parquet").select("doc_id", "text").collect()
+    want, _ = plain_alignment([r.text for r in rows], os.environ["TOKENIZER_DIR"])
+    found = alignment.aligned_documents(spark, folder)
+    assert found.columns == ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"]
+    assert {r.doc_id: tuple(r)[1:] for r in found.collect()} == dict(zip([r.doc_id for r in rows], want))

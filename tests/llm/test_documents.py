@@ -10,6 +10,7 @@ from importlib import metadata
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from trisketch.llm import exact_text, language, licenses, mixing, near_text, packing, perplexity, repeated_spans
@@ -173,6 +174,15 @@ def test_each_group_closes_sequences():
     assert max(left) <= min(r["length"] for r in placed.to_pylist() if r["sequence_id"] >= 0)
 
 
+def test_local_search_beats_best_fit_where_pieces_are_large():
+    rng = random.Random(2)
+    sizes = [rng.randint(1100, 1900) for _ in range(300)] + [1] * 500
+    start = packing.best_fit(sizes, 4096)
+    bins = packing.improve([list(b) for b in start], sizes, 4096)
+    assert len(bins) <= len(start) - 3 and sorted(i for b in bins for i in b) == list(range(len(sizes)))
+    assert all(sum(sizes[i] for i in b) <= 4096 for b in bins)
+
+
 def test_local_search_empties_a_bin():
     sizes = [6, 3, 5, 4, 5, 5, 2]  # 30 in all: three bins of 10
     bins = packing.improve([[0, 1], [2, 3], [4, 5], [6]], sizes, 10)
@@ -242,6 +252,18 @@ def test_perplexity(spark):
     assert all(r.kept for r in perplexity.judge_quality(docs, trusted.limit(0)).collect() if r.doc_id not in (101, 102))
 
 
+def test_licenses_without_line_breaks(spark):
+    folder = licenses.Path(licenses.__file__).parent / "license_texts"
+    one_line = {f: " ".join((folder / f"{f}.txt").read_text().split()) for f in ("MIT", "ISC")}
+    rows = [(1, one_line["MIT"]), (2, "MIT License Copyright (c) 2020 Some One " + one_line["MIT"]),
+            (3, "Copyright 2019, A. Person <a@b.example> All rights reserved. " + one_line["MIT"]),
+            (4, "ISC License Copyright (c) 2020 Some One " + one_line["ISC"]), (5, one_line["MIT"] + " And more.")]
+    found = licenses.find_licenses(spark.createDataFrame(rows, "doc_id long, text string"), licenses.known_digests(spark))
+    assert {r.doc_id: r.license for r in found.where("whole_text").collect()} == {1: "MIT", 2: "MIT", 3: "MIT", 4: "ISC"}
+    assert licenses.find_licenses(found.select("doc_id", F.lit("").alias("text")).limit(0),
+                                  licenses.known_digests(spark)).collect() == []
+
+
 def test_unedited_license_files(spark):
     def packaged(name):
         return next(f for f in metadata.files(name) if f.name.startswith("LICENSE")).read_text()

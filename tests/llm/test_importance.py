@@ -84,3 +84,12 @@ def test_empty_tables(spark):
     one = spark.createDataFrame([(None, "a b")], "doc_id long, text string")
     r = importance.importance_sample(one, docs.select("text")).first()
     assert (r.doc_id, r.n_features, r["rank"]) == (None, 2, None)
+
+
+def test_documents_of_the_tables(spark, data_root):
+    folder = f"{data_root}/sf0.001/"
+    docs = [tuple(r) for r in spark.read.parquet(folder + "documents.parquet").select("doc_id", "text").collect()]
+    target = [r.text for r in spark.read.parquet(folder + "benchmark.parquet").collect()]
+    got = importance.documents_like_benchmark(spark, folder)
+    assert got.columns == ["doc_id", "n_features", "weight", "score", "rank"]
+    assert {r.doc_id: tuple(r)[1:] for r in got.collect()} == plain_sample(docs, target)

@@ -65,3 +65,12 @@ def test_blocks_below_the_bound_are_skipped():
     scores[np.arange(50), np.arange(50)] = -np.inf
     assert (best.scores == -np.sort(-scores, axis=1)[:, :5]).all()
     assert scored < 50 * len(blocks) / 4
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_embeddings_of_the_tables(spark, data_root, folder):
+    path = f"{data_root}/{folder}"
+    rows = [tuple(r) for r in spark.read.parquet(path + "/embeddings.parquet").select("vec_id", "embedding").collect()]
+    got = vs.nearest_embeddings(spark, path)
+    assert dict(got.dtypes) == {"query_id": "bigint", "rank": "int", "vec_id": "bigint", "score": "bigint"}
+    assert sorted(tuple(r) for r in got.collect()) == plain_search(rows, 5)

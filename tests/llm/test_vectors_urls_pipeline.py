@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from trisketch.llm import near_vectors, urls
@@ -35,6 +36,26 @@ def test_near_vectors(spark, monkeypatch, block):
     assert near_vectors.near_duplicate_vectors(docs.limit(0)).count() == 0
 
 
+def test_vectors_link_with_those_of_their_length(spark):
+    rows = [(1, [1.0, 2.0]), (2, [1.0, 2.001]), (3, [1.0, 2.0, 0.0]), (4, [2.0, 4.0, 0.001]), (5, [0.0, 0.0, 1.0])]
+    got = near_vectors.near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"))
+    assert {r.vec_id: (r.n_links, r.component_id) for r in got.collect()} == {
+        1: (1, 1), 2: (1, 1), 3: (1, 3), 4: (1, 3), 5: (0, 5)}
+
+
+def test_narrow_cells_miss_hardly_any_link():
+    rng = np.random.default_rng(1)
+    x = rng.normal(size=(4000, 64))
+    y = x + 0.3 * rng.normal(size=x.shape)
+    x, y = (v / np.linalg.norm(v, axis=1, keepdims=True) for v in (x, y))
+    linked = (x * y).sum(axis=1) >= 0.95
+    centres = near_vectors.spherical_kmeans(x, 64)
+    home, _ = near_vectors.cells_of(x, centres, 0.95)
+    _, near = near_vectors.cells_of(y, centres, 0.95, near_vectors.SPREAD)
+    assert linked.sum() > 1000 and near[np.flatnonzero(linked), home[linked]].mean() > 0.999
+    assert near.mean() < 0.4
+
+
 def test_url_rules_and_parts(spark):
     cases = {
         "http://Example.ORG/es/1?q=/x": ("example.org", "/es/1", "example.org/es/", "block"),
@@ -71,6 +92,21 @@ def test_trees_learn_from_rules(spark):
     assert len(got) == 40 and right >= 36
 
 
+def test_few_urls_that_repeat_often_and_an_empty_table(spark):
+    two = F.when(F.col("id") % 2 == 0, "http://a.org/x").otherwise("http://b.com/de/")
+    rows = spark.range(100_000).select(F.col("id").alias("page_id"), two.alias("url"))
+    got = {tuple(r) for r in urls.judge_urls(rows).select("rule", "verdict").distinct().collect()}
+    assert got == {("org/", "allow"), ("com/de/", "block")}
+    assert urls.judge_urls(rows.limit(0)).collect() == []
+
+
+def test_a_very_rare_label_is_in_the_sample(spark, monkeypatch):
+    monkeypatch.setattr(urls, "SAMPLE_URLS", 200)
+    rows = [(i, f"http://a{i}.org/x") for i in range(3000)] + [(5000, "http://b.com/de/?a=1"), (6000, "http://c.net/")]
+    got = {r.page_id: r for r in urls.judge_urls(spark.createDataFrame(rows, "page_id long, url string")).collect()}
+    assert len(got) == 3002 and got[5000].verdict == "block" and got[6000].score is not None
+
+
 def test_suffix_rates_count_all_labelled_urls(spark, monkeypatch):
     written, write = [], urls.materialize
     monkeypatch.setattr(urls, "materialize", lambda df: written.append(write(df)) or written[-1])
