@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ..operators import components
 from ..operators import graph as g
+from ..operators import suggestions
 from ..operators import triangles as tr
 from ..operators import truss
 from ..session import materialize
@@ -161,3 +162,8 @@ def connected_components(spark: SparkSession, data_dir: str) -> DataFrame:
 def edge_trussness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strong a triangle-connected core each simple edge belongs to."""
     return truss.edge_trussness(table_canonical(Tables(spark, data_dir)))
+
+
+def link_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Up to ten vertices that each vertex isn't joined to but shares telling neighbours with."""
+    return suggestions.suggested_links(table_canonical(Tables(spark, data_dir)))
