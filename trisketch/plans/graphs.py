@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import components
+from ..operators import communities, components
 from ..operators import graph as g
 from ..operators import suggestions
 from ..operators import triangles as tr
@@ -148,15 +148,20 @@ def graph_catalog_report(spark: SparkSession, data_dir: str) -> DataFrame:
                         for c in ("n_edge_rows", "n_canonical", "n_vertices", "max_degree", "triangles")])
 
 
+def _with_sizes(found: DataFrame, group: str) -> DataFrame:
+    """``(graph_id, vertex, group, n_vertices)``: each vertex, its group and the group's size."""
+    found = materialize(found)
+    sizes = found.groupBy("graph_id", group).agg(F.count(F.lit(1)).alias("n_vertices"))
+    return (found.join(materialize(sizes), ["graph_id", group])
+            .select("graph_id", "vertex", group, "n_vertices"))
+
+
 def connected_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every vertex's component and its size, for table and file graphs alike."""
     t = Tables(spark, data_dir)
     files = t.graphs.where(F.col("source") == "file").select("graph_id")
     pairs = t.edges.join(files, "graph_id", "left_anti").unionByName(file_pairs(t))
-    found = materialize(components.connected_components(pairs))
-    sizes = found.groupBy("graph_id", "component").agg(F.count(F.lit(1)).alias("n_vertices"))
-    return (found.join(materialize(sizes), ["graph_id", "component"])
-            .select("graph_id", "vertex", "component", "n_vertices"))
+    return _with_sizes(components.connected_components(pairs), "component")
 
 
 def edge_trussness(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -167,3 +172,8 @@ def edge_trussness(spark: SparkSession, data_dir: str) -> DataFrame:
 def link_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to ten vertices that each vertex isn't joined to but shares telling neighbours with."""
     return suggestions.suggested_links(table_canonical(Tables(spark, data_dir)))
+
+
+def graph_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vertex's community, with many edges inside and few to others, and its size."""
+    return _with_sizes(communities.communities(table_canonical(Tables(spark, data_dir))), "community")
