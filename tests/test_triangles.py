@@ -1,5 +1,6 @@
 """Triangle counts, colourings and colour triples on small graphs built here."""
 
+import hashlib
 import itertools
 import random
 
@@ -163,6 +164,62 @@ def test_estimators_exact_at_one_colour(spark):
     assert part.estimate == exact
 
 
+def _counted_listings(monkeypatch):
+    calls = []
+    listed = tr.list_triangles
+
+    def counting(*args):
+        calls.append(args)
+        return listed(*args)
+
+    monkeypatch.setattr(tr, "list_triangles", counting)
+    monkeypatch.setattr(col, "list_triangles", counting)
+    monkeypatch.setattr(col, "count_triangles", counting)
+    return calls
+
+
+def test_repetitions_share_one_listing(spark, monkeypatch):
+    rnd = random.Random(11)
+    pairs = [(rnd.randrange(30), rnd.randrange(30)) for _ in range(300)]
+    canon = g.canonical_edges(edges_df(spark, pairs))
+    rows = [(1, j, c, 17 + 90 * j, 5 + j) for j in range(4) for c in (1, 2, 3)]
+    runs = spark.createDataFrame(rows, "graph_id long, repetition int, colors int, a long, b long")
+    calls = _counted_listings(monkeypatch)
+    got = {(r.repetition, r.colors): r.monochromatic for r in
+           col.node_color_estimates(canon, runs.withColumn("c", F.col("colors")), ("repetition", "c")).collect()}
+    assert len(calls) == 1
+
+    def color(x, a, b, c):
+        return (a * x + b) % 8191 % c
+
+    assert got == {(j, c): sum(len({color(x, a, b, c) for x in t}) == 1 for t in brute_triangles(pairs))
+                   for _, j, c, a, b in rows}
+
+
+def test_edge_splits_share_one_listing(spark, monkeypatch):
+    rnd = random.Random(12)
+    pairs = [(rnd.randrange(30), rnd.randrange(30)) for _ in range(300)]
+    canon = g.canonical_edges(edges_df(spark, pairs))
+    rows = [(1, c * 10 + salt, c, salt) for c in (1, 2, 3) for salt in (7, 8)]
+    launches = spark.createDataFrame(rows, "graph_id long, run_id int, colors int, split_salt long")
+    calls = _counted_listings(monkeypatch)
+    got = {r.run_id: r.estimate for r in col.edge_partition_estimates(canon, launches).collect()}
+    assert len(calls) == 1
+
+    def part(u, v, c, salt):
+        return int(hashlib.md5(f"{salt}:{u}:{v}".encode()).hexdigest()[:8], 16) % c
+
+    assert got == {run: c * c * sum(len({part(*e, c, salt) for e in itertools.combinations(t, 2)}) == 1
+                                    for t in brute_triangles(pairs)) for _, run, c, salt in rows}
+
+
+def test_parameters_of_unknown_size_are_broadcast(spark):
+    launch = spark.createDataFrame([(4, 42)], "colors int, split_salt long")
+    canon = g.canonical_edges(edges_df(spark, G1))
+    plan = col.attach_params(canon, launch, [])._jdf.queryExecution().executedPlan().toString()
+    assert "CartesianProduct" not in plan
+
+
 def test_counts_ignore_direction_and_repeats(spark):
     rnd = random.Random(5)
     pairs = [(rnd.randrange(30), rnd.randrange(30)) for _ in range(200)]

@@ -7,23 +7,25 @@
   reported estimate.
 * Edge partitioning: each canonical edge goes to one of ``C`` parts; ``C^2``
   times the triangles whose three edges share a part estimates the count.
+* Repetitions share the work: the triangles of all edges that any of them keeps
+  are listed once, and each repetition then counts those that it keeps whole.
 * Colour triples: every triangle belongs to the sorted triple of its vertex
   colours, so the counts per triple add up to the exact count.  An edge is
   needed by the ``C`` triples that contain its end colours.
 
 Launch parameters arrive as small tables (one row per run and repetition);
-the planner broadcasts them by their measured size, so the edge side is not
-shuffled for them.
+they are broadcast, so the edge side is not shuffled for them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.hashing import affine_hash, color_key, edge_part
+from ..session import materialize
 from .frequency import require_hash_rows
 from .graph import _by, canonical_edges
 from .triangles import count_triangles, list_triangles
@@ -32,16 +34,13 @@ from .triangles import count_triangles, list_triangles
 def attach_params(edges: DataFrame, params: DataFrame, keys: list[str]) -> DataFrame:
     """Join per-graph parameter rows on ``keys``, or all rows to every edge.
 
-    Parameter tables (launches, hash rows) are tiny files; the planner sees
-    their size and broadcasts them under ``spark.sql.autoBroadcastJoinThreshold``,
-    and adaptive execution re-checks the real size at run time, so a large
-    table falls back to a shuffled join instead of being broadcast blindly.
-    A table without the graph key (say one hash row for every graph) is
-    crossed with the edges as a broadcast nested-loop join.
+    Parameter tables (launches, hash rows) have a row per run and are broadcast.
+    Left to the planner, a table without known size would be crossed with the
+    edges by reading them again for each of its partitions.
     """
     if keys and all(k in params.columns for k in keys):
-        return edges.join(params, keys)
-    return edges.crossJoin(params)
+        return edges.join(F.broadcast(params), keys)
+    return edges.crossJoin(F.broadcast(params))
 
 
 def color_runs(launches: DataFrame, hash_coeffs: DataFrame) -> DataFrame:
@@ -83,34 +82,42 @@ def monochromatic_edges(canonical: DataFrame, runs: DataFrame,
             .drop("_cv"))
 
 
+def _kept_by_any(canonical: DataFrame, runs: DataFrame, keys: list[str], kept: Column) -> DataFrame:
+    """The edges for which ``kept`` holds in at least one run of their graph."""
+    runs = runs.select(*[F.col(c).alias("run_" + c if c in keys else c) for c in runs.columns if c in
+                         (*keys, "colors", "a", "b")]).distinct()
+    for k in keys:
+        if "run_" + k in runs.columns:
+            kept = (F.col(k) == F.col("run_" + k)) & kept
+    return canonical.join(F.broadcast(runs), kept, "left_semi")
+
+
 def node_color_estimates(canonical: DataFrame, runs: DataFrame,
                          run_keys: Sequence[str] = ("run_id", "repetition"),
                          by: Sequence[str] | str = ("graph_id",),
-                         graphs: DataFrame | None = None, exact: DataFrame | None = None) -> DataFrame:
+                         graphs: DataFrame | None = None, triangles: DataFrame | None = None) -> DataFrame:
     """``(run_keys..., by..., colors, monochromatic, estimate)`` per colouring.
 
     With ``graphs``, a table of graph keys, ``runs`` has no such key: each run
     colours every graph, and edges need no join by graph.
 
     ``estimate = C^2 * monochromatic``; a colouring with no surviving edge
-    or no monochromatic triangle still gets its row, with 0.  With ``C = 1``
-    every vertex has colour 0, so such runs share one exact count per graph:
-    ``exact`` (``by...``, ``triangles``) if the caller has it already.
+    or no monochromatic triangle still gets its row, with 0.  ``triangles`` are
+    those of ``canonical`` from ``list_triangles``, if the caller needs them too.
     """
     keys, rk = _by(by), list(run_keys)
-    run_columns = [*rk, *(keys if graphs is None else []), "colors", "a", "b"]
-    mono = monochromatic_edges(canonical, runs.where(F.col("colors") > 1).select(*run_columns), keys)
+    rows = runs.select(*rk, *(keys if graphs is None else []), "colors", "a", "b")
+
+    def same_color(x: str, y: str) -> Column:
+        return (affine_hash(F.col(x), F.col("a"), F.col("b"), F.col("colors"))
+                == affine_hash(F.col(y), F.col("a"), F.col("b"), F.col("colors")))
+
+    if triangles is None:
+        triangles = list_triangles(_kept_by_any(canonical, rows, keys, same_color("u", "v")), keys)
+    tot = (attach_params(triangles, rows, keys).where(same_color("u", "v") & same_color("u", "w"))
+           .groupBy(*keys, *rk).agg(F.count(F.lit(1)).alias("monochromatic")))
     if graphs is not None:
         runs = graphs.crossJoin(runs)
-    per_color = count_triangles(mono, [*keys, *rk, "color"])
-    tot = per_color.groupBy(*keys, *rk).agg(F.sum("triangles").alias("monochromatic"))
-    single = runs.where(F.col("colors") == 1).select(*keys, *rk)
-    if not single.isEmpty():
-        if exact is None:
-            wanted = canonical.join(single.select(*keys).distinct(), keys, "left_semi") if keys else canonical
-            exact = count_triangles(wanted, keys)
-        whole = single.join(exact, keys) if keys else single.crossJoin(exact)
-        tot = tot.unionByName(whole.select(*keys, *rk, F.col("triangles").alias("monochromatic")))
     grid = runs.select(*rk, *keys, "colors").distinct()
     return (grid.join(tot, [*keys, *rk], "left")
             .select(*rk, *keys, "colors",
@@ -169,7 +176,8 @@ def edge_partition_triangles(canonical: DataFrame, launches: DataFrame,
     """
     keys = _by(by)
     lk = [c for c in launches.columns if c not in ("colors", "split_salt", *keys)]
-    parted = assign_edge_parts(canonical, launches, keys)
+    # Written, as each of several steps would compute the digests of all edges again.
+    parted = materialize(assign_edge_parts(canonical, launches, keys))
     tri = count_triangles(parted, [*keys, *lk, "part"])
     n_e = parted.groupBy(*keys, *lk, "part").agg(F.count(F.lit(1)).alias("n_edges"))
     if graphs is not None:
@@ -183,18 +191,32 @@ def edge_partition_triangles(canonical: DataFrame, launches: DataFrame,
 
 def edge_partition_estimates(canonical: DataFrame, launches: DataFrame,
                              by: Sequence[str] | str = ("graph_id",),
-                             graphs: DataFrame | None = None) -> DataFrame:
-    """``(launch keys..., colors, estimate)``: ``C^2`` times same-part triangles."""
+                             graphs: DataFrame | None = None, triangles: DataFrame | None = None) -> DataFrame:
+    """``(launch keys..., colors, estimate)``: ``C^2`` times same-part triangles.
+
+    ``graphs`` is as in :func:`edge_partition_triangles`, ``triangles`` as in
+    :func:`node_color_estimates`.
+    """
     keys = _by(by)
     lk = [c for c in launches.columns if c not in ("colors", "split_salt", *keys)]
-    parts = edge_partition_triangles(canonical, launches, keys, graphs)
+    if triangles is None:
+        if graphs is None and keys:
+            canonical = canonical.join(F.broadcast(launches.select(*keys).distinct()), keys, "left_semi")
+        triangles = list_triangles(canonical, keys)
+
+    def part(x: str, y: str) -> Column:
+        return edge_part(F.col(x), F.col(y), F.col("colors"), F.col("split_salt"))
+
+    same = (F.col("colors") == 1) | ((part("u", "v") == part("u", "w")) & (part("u", "v") == part("v", "w")))
+    tot = (attach_params(triangles, launches, keys).where(same)
+           .groupBy(*keys, *lk).agg(F.count(F.lit(1)).alias("_t")))
     if graphs is not None:
         launches = graphs.crossJoin(launches)
-    tot = parts.groupBy(*keys, *lk).agg(F.sum("triangles").alias("_t"))
-    return (launches.select(*lk, *keys, "colors").join(tot, [*keys, *lk], "left")
-            .select(*lk, *keys, "colors",
-                    (F.col("colors").cast("long") * F.col("colors")
-                     * F.coalesce("_t", F.lit(0))).cast("long").alias("estimate")))
+    found = launches.select(*lk, *keys, "colors")
+    found = found.join(tot, [*keys, *lk], "left") if keys or lk else found.crossJoin(tot)
+    return found.select(*lk, *keys, "colors",
+                        (F.col("colors").cast("long") * F.col("colors")
+                         * F.coalesce("_t", F.lit(0))).cast("long").alias("estimate"))
 
 
 def physical_partition_triangles(edges: DataFrame, parts: int,

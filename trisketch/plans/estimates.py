@@ -147,6 +147,15 @@ def color_run_spread(spark: SparkSession, data_dir: str) -> DataFrame:
                     "median_estimate", "stddev"))
 
 
+def _launch_triangles(canon: DataFrame, launches: DataFrame) -> DataFrame:
+    """Triangles of the graphs that have launches, written once for several estimators."""
+    return materialize(tr.list_triangles(canon.join(launches.select("graph_id"), "graph_id", "left_semi")))
+
+
+def _exact(triangles: DataFrame) -> DataFrame:
+    return triangles.groupBy("graph_id").agg(F.count(F.lit(1)).alias("triangles"))
+
+
 def _spread(est: DataFrame, estimator: str) -> DataFrame:
     e = F.col("estimate").cast("double")
     return (est.groupBy("run_id", "graph_id", "colors")
@@ -167,25 +176,25 @@ def estimator_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     is the launch's own partition estimate).  One row per launch and
     estimator gives the minimum, maximum, median and population standard
     deviation of the single-run estimates.  Both estimators read the same
-    materialised edge set; the node-colour runs ship about ``1/C`` of the
-    edges per repetition, the partition runs every edge once per repetition.
+    triangles, which are listed once for all launches and repetitions.
     """
     t = Tables(spark, data_dir)
     launches = launches_on(t, "table")
     canon = table_canonical(t)
-    node = col.node_color_estimates(canon, _launch_runs(t, launches))
+    triangles = _launch_triangles(canon, launches)
+    node = col.node_color_estimates(canon, _launch_runs(t, launches), triangles=triangles)
     splits = (launches.where(F.col("repetitions") > 0)
               .select("run_id", "graph_id", "colors", "split_salt",
                       F.explode(F.sequence(F.lit(0), F.col("repetitions") - 1)).alias("repetition"))
               .select("run_id", F.col("repetition").cast("int"), "graph_id", "colors",
                       (F.col("split_salt").cast("long") + F.col("repetition")).alias("split_salt")))
-    part = col.edge_partition_estimates(canon, splits)
+    part = col.edge_partition_estimates(canon, splits, triangles=triangles)
     return _spread(node, "node_color").unionByName(_spread(part, "edge_partition"))
 
 
 def _median_estimates(t: Tables, canon: DataFrame, launches: DataFrame,
-                      exact: DataFrame | None = None) -> DataFrame:
-    est = col.node_color_estimates(canon, _launch_runs(t, launches), exact=exact)
+                      triangles: DataFrame | None = None) -> DataFrame:
+    est = col.node_color_estimates(canon, _launch_runs(t, launches), triangles=triangles)
     return col.median_estimate(est, ["run_id"])
 
 
@@ -207,9 +216,11 @@ def estimator_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     launches = launches_on(t, "table")
     canon = table_canonical(t)
-    exact = materialize(tr.count_triangles(canon))
-    med = _median_estimates(t, canon, launches, exact).withColumnRenamed("estimate", "median_estimate")
-    part = (col.edge_partition_estimates(canon, launches.select("run_id", "graph_id", "colors", "split_salt"))
+    triangles = _launch_triangles(canon, launches)
+    exact = _exact(triangles)
+    med = _median_estimates(t, canon, launches, triangles).withColumnRenamed("estimate", "median_estimate")
+    part = (col.edge_partition_estimates(canon, launches.select("run_id", "graph_id", "colors", "split_salt"),
+                                         triangles=triangles)
             .select("run_id", F.col("estimate").alias("partition_estimate")))
     return (launches.select("run_id", "graph_id")
             .join(exact, "graph_id", "left").join(med, "run_id", "left").join(part, "run_id", "left")
@@ -227,9 +238,10 @@ def color_count_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median node-colour estimate against the number of colours."""
     t = Tables(spark, data_dir)
     canon = table_canonical(t)
-    exact = materialize(tr.count_triangles(canon))
+    triangles = materialize(tr.list_triangles(canon))
+    exact = _exact(triangles)
     runs = shared_runs(t, SWEEP_COLORS, SWEEP_ROWS).withColumn("run_id", F.col("colors"))
-    est = col.node_color_estimates(canon, runs, graphs=edge_graph_ids(t), exact=exact)
+    est = col.node_color_estimates(canon, runs, graphs=edge_graph_ids(t), triangles=triangles)
     med = col.median_estimate(est, ["graph_id", "run_id"]).withColumnRenamed("estimate", "median_estimate")
     return (med.join(exact, "graph_id", "left")
             .select("graph_id", F.col("run_id").cast("int").alias("colors"),
@@ -280,18 +292,15 @@ def _report(launches: DataFrame, pairs: DataFrame, t: Tables) -> DataFrame:
     """Exact count or median estimate per launch, as the launch's flag asks."""
     n_edges = pairs.groupBy("graph_id").agg(F.count(F.lit(1)).alias("n_edges"))
     canon = materialize(g.canonical_edges(pairs))
-    exact_ids = launches.where(F.col("exact_flag") != 0).select("graph_id").distinct()
-    exact = tr.count_triangles(canon.join(exact_ids, "graph_id", "left_semi"))
-    est_launches = launches.where(F.col("exact_flag") == 0)
-    med = _median_estimates(t, canon, est_launches).withColumnRenamed("estimate", "median")
-    method = F.when(F.col("exact_flag") == 0, F.lit("estimate")).otherwise(F.lit("exact"))
-    value = F.when(F.col("exact_flag") == 0, F.col("median")).otherwise(
-        F.coalesce(F.col("triangles"), F.lit(0)).cast("double"))
-    return (launches.join(n_edges, "graph_id", "left").join(exact, "graph_id", "left")
-            .join(med, "run_id", "left")
-            .select("run_id", "graph_id", method.alias("method"),
+    exact = F.col("exact_flag") != 0
+    # With one colour every triangle counts, so an exact count is such a run.
+    runs = launches.select("run_id", "graph_id", *[F.when(exact, 1).otherwise(F.col(c)).alias(c)
+                                                   for c in ("colors", "repetitions")])
+    found = _median_estimates(t, canon, runs)
+    return (launches.join(n_edges, "graph_id", "left").join(found, "run_id", "left")
+            .select("run_id", "graph_id", F.when(exact, "exact").otherwise("estimate").alias("method"),
                     F.coalesce("n_edges", F.lit(0)).cast("long").alias("n_edges"),
-                    "colors", "repetitions", value.alias("triangles")))
+                    "colors", "repetitions", F.col("estimate").alias("triangles")))
 
 
 def table_triangle_report(spark: SparkSession, data_dir: str) -> DataFrame:

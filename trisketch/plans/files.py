@@ -12,7 +12,7 @@ from ..session import materialize, new_work_dir
 from ..sources import edge_files as ef
 from ..sources.tables import Tables
 from .common import DEFAULT_COLORS, DEFAULT_SALT, launches_on
-from .estimates import _median_estimates, _report
+from .estimates import _launch_triangles, _median_estimates, _report
 
 STRICT_GRAPH = 202
 
@@ -71,8 +71,10 @@ def file_triangle_estimates(spark: SparkSession, data_dir: str, target: str | No
     launches, pairs = _file_graph_pairs(t, target)
     n_edges = pairs.groupBy("graph_id").agg(F.count(F.lit(1)).alias("n_edges"))
     canon = materialize(g.canonical_edges(pairs))
-    med = _median_estimates(t, canon, launches).withColumnRenamed("estimate", "color_estimate")
-    part = (col.edge_partition_estimates(canon, launches.select("run_id", "graph_id", "colors", "split_salt"))
+    triangles = _launch_triangles(canon, launches)
+    med = _median_estimates(t, canon, launches, triangles).withColumnRenamed("estimate", "color_estimate")
+    part = (col.edge_partition_estimates(canon, launches.select("run_id", "graph_id", "colors", "split_salt"),
+                                         triangles=triangles)
             .select("run_id", F.col("estimate").alias("partition_estimate")))
     return (launches.join(n_edges, "graph_id", "left").join(med, "run_id", "left").join(part, "run_id", "left")
             .select("run_id", "graph_id", F.coalesce("n_edges", F.lit(0)).cast("long").alias("n_edges"),
