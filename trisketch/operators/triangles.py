@@ -138,12 +138,12 @@ def vertex_triangle_counts(canonical: DataFrame, by: Sequence[str] | str | None
     """``(by..., vertex, triangles)`` for every vertex of a canonical edge."""
     keys = _by(by)
     tri = list_triangles(canonical, keys)
-    per = (tri.select(*keys, F.explode(F.array("u", "v", "w")).alias("vertex"))
-           .groupBy(*keys, "vertex").agg(F.count(F.lit(1)).alias("triangles")))
-    verts = (canonical.select(*keys, F.col("u").alias("vertex"))
-             .unionByName(canonical.select(*keys, F.col("v").alias("vertex"))).distinct())
-    return (verts.join(per, [*keys, "vertex"], "left")
-            .select(*keys, "vertex", F.coalesce("triangles", F.lit(0)).cast("long").alias("triangles")))
+
+    def ends(df: DataFrame, n: int, *columns: str) -> DataFrame:
+        return df.select(*keys, F.explode(F.array(*columns)).alias("vertex"), F.lit(n).cast("long").alias("n"))
+
+    return (ends(tri, 1, "u", "v", "w").unionByName(ends(canonical, 0, "u", "v"))
+            .groupBy(*keys, "vertex").agg(F.sum("n").alias("triangles")))
 
 
 def edge_triangle_support(canonical: DataFrame, by: Sequence[str] | str | None = ("graph_id",)
