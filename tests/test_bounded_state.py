@@ -79,3 +79,20 @@ def test_reports_over_the_tables(spark, data_root, folder):
     frequent = {(r.port, r.item) for r in streams.stream_frequent_items(spark, d).collect()}
     sizes = {r.port: r["count"] for r in items.groupBy("port").count().collect()}
     assert {(r.port, r.item) for r in top.collect() if r["count"] >= 0.012 * sizes[r.port]} <= frequent
+
+
+def test_only_edges_of_low_priority_are_brought_together(spark, monkeypatch):
+    plans = []
+    write = bs.materialize
+
+    def noting(df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return write(df)
+
+    monkeypatch.setattr(bs, "materialize", noting)
+    step = 1 << (bs.PRIORITY_BITS - bs.UPPER_BITS)
+    edges = spark.createDataFrame([(1, i, i + 1, i * step) for i in range(50)], bs.SAMPLE)
+    kept, left_out = bs.lowest_priorities(edges, 5)
+    assert sorted(r.u for r in kept.collect()) == [0, 1, 2, 3, 4]
+    assert left_out.first().cut == 5 * step
+    assert "BroadcastHashJoin [graph_id#" in plans[0] and "SortMergeJoin" not in plans[0]

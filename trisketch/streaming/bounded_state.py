@@ -81,7 +81,7 @@ def lowest_priorities(edges: DataFrame, size: int) -> tuple[DataFrame, DataFrame
     """The ``size`` edges of lowest priority of each graph, and the lowest priority left out.
 
     Edges are first counted by the upper bits of their priority.  That shows how far
-    the lowest ones reach, and only those are sorted.
+    the lowest ones reach, and only those are brought together and sorted.
     """
     upper = F.shiftright("priority", PRIORITY_BITS - UPPER_BITS)
     so_far = F.sum("n").over(Window.partitionBy("graph_id").orderBy("upper"))
@@ -89,7 +89,7 @@ def lowest_priorities(edges: DataFrame, size: int) -> tuple[DataFrame, DataFrame
              .withColumn("so_far", so_far).where(F.col("so_far") - F.col("n") <= size)
              .groupBy("graph_id").agg(F.max("upper").alias("reach")))
     order = Window.partitionBy("graph_id").orderBy("priority", "u", "v")
-    low = materialize(edges.join(reach, "graph_id").where(upper <= F.col("reach")).drop("reach")
+    low = materialize(edges.join(F.broadcast(reach), "graph_id").where(upper <= F.col("reach")).drop("reach")
                       .withColumn("rank", F.row_number().over(order)))
     return low.where(F.col("rank") <= size), low.where(F.col("rank") == size + 1).select(
         "graph_id", F.col("priority").alias("cut"))
@@ -108,7 +108,7 @@ def sampled_edges(stream: DataFrame, root: str, checkpoint: str, size: int, seed
     def sink(df: DataFrame, epoch_id: int) -> None:
         spark = df.sparkSession
         cuts = read_snapshot(spark, root, "cuts", CUTS, epoch_id - 1)
-        new = (canonical_edges(df).select("graph_id", "u", "v", priority).join(cuts, "graph_id", "left")
+        new = (canonical_edges(df).select("graph_id", "u", "v", priority).join(F.broadcast(cuts), "graph_id", "left")
                .where(F.col("cut").isNull() | (F.col("priority") < F.col("cut"))).drop("cut"))
         saved = read_snapshot(spark, root, "sample", SAMPLE, epoch_id - 1)
         kept, left_out = lowest_priorities(materialize(saved.unionByName(new).distinct()), size)
