@@ -263,9 +263,10 @@ class _BoundedSink:
 
     def __call__(self, df: DataFrame, epoch_id: int) -> None:
         spark = df.sparkSession
-        launches = spark.createDataFrame(
+        # Broadcast, as joins by port would bring all items of a port to one task.
+        launches = F.broadcast(spark.createDataFrame(
             [(x["spec_id"], x["port"], x["range_lo"], x["range_hi"], x["max_items"]) for x in self.launches],
-            "spec_id int, port int, range_lo bigint, range_hi bigint, max_items bigint")
+            "spec_id int, port int, range_lo bigint, range_hi bigint, max_items bigint"))
         # Counted once: lengths, histogram and sketch all follow from it.
         counts = materialize(_parsed(df, epoch_id).where(F.col("item").isNotNull())
                              .groupBy("port", "batch_id", "item").agg(F.count(F.lit(1)).alias("n")))
@@ -279,7 +280,7 @@ class _BoundedSink:
         if self.keep_histogram:
             write_epoch(freqs, self.root, "freqs", epoch_id)
         if self.rows is not None:
-            probes = freqs.join(self.rows, "spec_id").select(
+            probes = freqs.join(F.broadcast(self.rows), "spec_id").select(
                 "spec_id", "batch_id", "row_id",
                 affine_hash(F.col("item"), F.col("a"), F.col("b"), F.col("width")).alias("bucket"),
                 (sign_hash(F.col("item"), F.col("c3"), F.col("c2"), F.col("c1"), F.col("c0"))
