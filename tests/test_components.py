@@ -2,6 +2,7 @@
 
 import os
 import random
+import time
 
 import pytest
 
@@ -37,6 +38,14 @@ def test_chains_stars_and_odd_rows(spark):
     assert connected_components(df.limit(0)).count() == 0
 
 
+def test_many_passes_take_no_longer_to_plan(spark):
+    start = time.monotonic()
+    chain = spark.range(60_000).selectExpr("1L as graph_id", "id as src", "id + 1 as dst")
+    labels = connected_components(chain)
+    assert labels.count() == 60_001 and labels.where("component <> 0").isEmpty()
+    assert time.monotonic() - start < 150
+
+
 @pytest.mark.parametrize("folder", ["odd"])
 def test_job_covers_both_sources(spark, data_root, folder):
     rows = graphs.connected_components(spark, os.path.join(data_root, folder)).collect()

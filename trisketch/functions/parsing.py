@@ -6,8 +6,8 @@ ASCII digits whose value fits a signed 64-bit integer.  Leading zeros are
 allowed.  Anything else (decimals, exponents, hex, words, non-ASCII digits or
 spaces, empty text, values beyond 64 bits) is not an integer.
 
-Everything is a regular expression plus ``try_cast``, evaluated in the JVM, so
-parsing never leaves whole-stage code generation and never raises on bad
+Everything is a trim, one regular expression and ``try_cast``, evaluated in the
+JVM, so parsing never leaves whole-stage code generation and never raises on bad
 input unless a strict caller asks it to.
 """
 
@@ -17,14 +17,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # ASCII white space trimmed around a token: space, tab, LF, VT, FF, CR.
-_WS = r"[ \t\n\x0B\f\r]"
-_TRIM_PATTERN = rf"^{_WS}+|{_WS}+\z"
+_WS = " \t\n\x0b\f\r"
 _INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 
 
 def trim_ascii(c: Column) -> Column:
     """Remove ASCII white space at both ends; other characters stay."""
-    return F.regexp_replace(c, _TRIM_PATTERN, "")
+    return F.btrim(c, F.lit(_WS))
 
 
 def is_integer_token(trimmed: Column) -> Column:

@@ -19,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import materialize
+from ..session import PassTable, materialize
 from .graph import _by, canonical_edges
 
 
@@ -28,11 +28,13 @@ def _picks(edges: DataFrame, keys: list[str], salt: int) -> DataFrame:
     ends = (edges.select(*keys, F.col("u").alias("x"), F.col("v").alias("y"))
             .unionByName(edges.select(*keys, F.col("v").alias("x"), F.col("u").alias("y"))))
 
-    def ranked(c: str):
-        return F.struct(F.xxhash64(F.col(c), F.lit(salt)).alias("h"), F.col(c).alias("id"))
+    def priority(c: str):
+        return F.xxhash64(F.col(c), F.lit(salt))
 
-    return (ends.groupBy(*keys, "x").agg(F.min(ranked("y")).alias("best"))
-            .select(*keys, "x", F.least("best", ranked("x"))["id"].alias("root")))
+    # Two numbers, not a struct of them: a struct's minimum would have every edge sorted.  The hash of
+    # one long and one salt is never the same for two ids, so there are no ties.
+    return (ends.groupBy(*keys, "x").agg(F.min(priority("y")).alias("least"), F.min_by("y", priority("y")).alias("best"))
+            .select(*keys, "x", F.when(F.col("least") < priority("x"), F.col("best")).otherwise(F.col("x")).alias("root")))
 
 
 def connected_components(edges: DataFrame, by: Sequence[str] | str | None = ("graph_id",),
@@ -44,19 +46,22 @@ def connected_components(edges: DataFrame, by: Sequence[str] | str | None = ("gr
     another vertex are absent; an edgeless input gives an empty result.
     """
     keys = _by(by)
-    rest = materialize(canonical_edges(edges, keys, src, dst))
+    edge_table, label_table = (PassTable(edges.sparkSession, "components-" + x) for x in ("edges", "labels"))
+    rest = edge_table.save(canonical_edges(edges, keys, src, dst))
     picks: list[DataFrame] = []
     while not picks or not rest.isEmpty():
         p = materialize(_picks(rest, keys, len(picks)))
         picks.append(p)
+        # Each vertex is there once, so its table is hashed and the edges needn't be sorted.
+        p = p.hint("shuffle_hash")
         merged = (rest
                   .join(p.select(*keys, F.col("x").alias("u"), F.col("root").alias("src")), [*keys, "u"])
                   .join(p.select(*keys, F.col("x").alias("v"), F.col("root").alias("dst")), [*keys, "v"]))
-        rest = materialize(canonical_edges(merged, keys))
+        rest = edge_table.save(canonical_edges(merged, keys))
     labels = picks.pop()
     while picks:
         later = labels.select(*keys, F.col("x").alias("root"), F.col("root").alias("final"))
-        labels = materialize(
+        labels = label_table.save(
             picks.pop().join(later, [*keys, "root"], "left")
             .select(*keys, "x", F.coalesce("final", "root").alias("root")))
     least = materialize(labels.groupBy(*keys, "root").agg(F.min("x").alias("component")))

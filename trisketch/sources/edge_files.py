@@ -70,9 +70,15 @@ def parse_edge_lines(lines: DataFrame) -> DataFrame:
 
 def valid_edges(lines: DataFrame) -> DataFrame:
     """``(file_name, line_no, graph_id, src, dst)`` of the valid lines only."""
-    p = parse_edge_lines(lines)
-    return (p.where(F.col("reason").isNull())
-            .select("file_name", "line_no", "graph_id", "src", "dst"))
+    if "reason" in lines.columns:
+        valid = lines.where(F.col("reason").isNull())
+    else:
+        # Two fields that are both numbers leave no reason to reject a line.  Spark repeats
+        # a filter's expressions, and this one has far fewer than the reason.
+        f = edge_line_fields(F.col("line"))
+        valid = (lines.where(f["n_fields"] == 2).select("*", f["src"].alias("src"), f["dst"].alias("dst"))
+                 .where("src is not null and dst is not null"))
+    return valid.select("file_name", "line_no", "graph_id", "src", "dst")
 
 
 def edge_line_rejects(lines: DataFrame) -> DataFrame:
