@@ -242,3 +242,14 @@ def test_vertex_and_edge_support_sum_to_three_times(spark):
     sup = tr.edge_triangle_support(canon).collect()
     assert sum(r.support for r in sup) == 3 * t
     assert len(sup) == canon.count()
+
+
+def test_edges_are_dealt_to_tasks_by_their_number(spark):
+    from trisketch.session import TASK_ROWS, task_count
+    least = spark.sparkContext.defaultParallelism
+    assert task_count(spark, 0) == least
+    assert task_count(spark, 100 * TASK_ROWS + 1) == 101
+    pairs = spark.createDataFrame([(1, 2), (2, 1), (2, 3), (3, 3)], "src long, dst long")
+    dealt = g.canonical_edges(pairs, by=None, tasks=7)
+    assert dealt.rdd.getNumPartitions() == 7
+    assert sorted(map(tuple, dealt.collect())) == [(1, 2), (2, 3)]
