@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.hashing import affine_hash, sign_hash
-from ..session import materialize
+from ..session import materialize, task_count
 from ..sources.items import parse_items
 from .epochs import commit_epoch, last_epoch, latest_per_key, read_epochs, read_snapshot, write_epoch
 from .runner import guard_state, run_to_completion, start_available_now
@@ -268,8 +268,11 @@ class _BoundedSink:
             [(x["spec_id"], x["port"], x["range_lo"], x["range_hi"], x["max_items"]) for x in self.launches],
             "spec_id int, port int, range_lo bigint, range_hi bigint, max_items bigint"))
         # Counted once: lengths, histogram and sketch all follow from it.
-        counts = materialize(_parsed(df, epoch_id).where(F.col("item").isNotNull())
-                             .groupBy("port", "batch_id", "item").agg(F.count(F.lit(1)).alias("n")))
+        # Kept in order of batches, so that a task adds up sketch cells of few of them.
+        tasks = task_count(spark, df.count())
+        counts = materialize(_parsed(df.repartition(tasks, *df.columns), epoch_id).where(F.col("item").isNotNull())
+                             .groupBy("port", "batch_id", "item").agg(F.count(F.lit(1)).alias("n"))
+                             .repartitionByRange(tasks, "batch_id", "port", "item"))
         found = (counts.groupBy("port", "batch_id").agg(F.sum("n").alias("n_items"))
                  .join(launches.select("spec_id", "port"), "port").select("spec_id", "batch_id", "n_items"))
         admitted = materialize(self._admitted(found, launches, epoch_id))
