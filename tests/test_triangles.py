@@ -253,3 +253,11 @@ def test_edges_are_dealt_to_tasks_by_their_number(spark):
     dealt = g.canonical_edges(pairs, by=None, tasks=7)
     assert dealt.rdd.getNumPartitions() == 7
     assert sorted(map(tuple, dealt.collect())) == [(1, 2), (2, 3)]
+
+
+def test_lists_are_intersected_once_for_each_edge(spark):
+    canon = spark.createDataFrame([(1, 2), (1, 3), (2, 3), (3, 4)], "u long, v long")
+    found = tr.list_triangles(canon, by=None)
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("array_intersect") == 1
+    assert [tuple(r) for r in found.collect()] == [(1, 2, 3)]
