@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..operators.graph import canonical_edges
-from ..session import materialize
+from ..session import save_table
 from ..sources.edge_files import valid_edges
 from ..sources.tables import Tables
 
@@ -30,7 +30,7 @@ def table_canonical(t: Tables) -> DataFrame:
     degree joins, colourings, parts); materialising it keeps the dedup
     shuffle of the raw rows to a single pass.
     """
-    return materialize(canonical_edges(t.edges))
+    return save_table(canonical_edges(t.edges), "edges")
 
 
 def file_pairs(t: Tables) -> DataFrame:

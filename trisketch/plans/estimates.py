@@ -9,7 +9,7 @@ from ..functions.hashing import affine_hash, draw_affine_coefficients
 from ..operators import coloring as col
 from ..operators import graph as g
 from ..operators import triangles as tr
-from ..session import materialize
+from ..session import save_table
 from ..sources.tables import Tables
 from .common import (DEFAULT_COLORS, DEFAULT_SALT, TRIPLE_COLORS, edge_graph_ids,
                      launches_on, shared_runs, table_canonical)
@@ -149,7 +149,7 @@ def color_run_spread(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _launch_triangles(canon: DataFrame, launches: DataFrame) -> DataFrame:
     """Triangles of the graphs that have launches, written once for several estimators."""
-    return materialize(tr.list_triangles(canon.join(launches.select("graph_id"), "graph_id", "left_semi")))
+    return save_table(tr.list_triangles(canon.join(launches.select("graph_id"), "graph_id", "left_semi")), "triangles")
 
 
 def _exact(triangles: DataFrame) -> DataFrame:
@@ -238,7 +238,7 @@ def color_count_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median node-colour estimate against the number of colours."""
     t = Tables(spark, data_dir)
     canon = table_canonical(t)
-    triangles = materialize(tr.list_triangles(canon))
+    triangles = save_table(tr.list_triangles(canon), "triangles")
     exact = _exact(triangles)
     runs = shared_runs(t, SWEEP_COLORS, SWEEP_ROWS).withColumn("run_id", F.col("colors"))
     est = col.node_color_estimates(canon, runs, graphs=edge_graph_ids(t), triangles=triangles)
@@ -291,7 +291,7 @@ def exact_by_color_triples(spark: SparkSession, data_dir: str) -> DataFrame:
 def _report(launches: DataFrame, pairs: DataFrame, t: Tables) -> DataFrame:
     """Exact count or median estimate per launch, as the launch's flag asks."""
     n_edges = pairs.groupBy("graph_id").agg(F.count(F.lit(1)).alias("n_edges"))
-    canon = materialize(g.canonical_edges(pairs))
+    canon = save_table(g.canonical_edges(pairs), "edges")
     exact = F.col("exact_flag") != 0
     # With one colour every triangle counts, so an exact count is such a run.
     runs = launches.select("run_id", "graph_id", *[F.when(exact, 1).otherwise(F.col(c)).alias(c)

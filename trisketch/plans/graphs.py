@@ -15,7 +15,7 @@ from ..operators import graph as g
 from ..operators import suggestions
 from ..operators import triangles as tr
 from ..operators import truss
-from ..session import materialize
+from ..session import materialize, save_table
 from ..sources.tables import Tables
 from .common import edge_graph_ids, file_pairs, table_canonical
 
@@ -131,7 +131,7 @@ def graph_catalog_report(spark: SparkSession, data_dir: str) -> DataFrame:
                    .select("graph_id", "src", "dst"))
     pairs = table_pairs.unionByName(file_pairs(t))
     n_rows = pairs.groupBy("graph_id").agg(F.count(F.lit(1)).alias("n_edge_rows"))
-    canon = materialize(g.canonical_edges(pairs))
+    canon = save_table(g.canonical_edges(pairs), "edges")
     n_canon = canon.groupBy("graph_id").agg(F.count(F.lit(1)).alias("n_canonical"))
     deg = g.vertex_degrees(canon).groupBy("graph_id").agg(
         F.count(F.lit(1)).alias("n_vertices"), F.max("degree").alias("max_degree"))
