@@ -261,3 +261,15 @@ def test_lists_are_intersected_once_for_each_edge(spark):
     plan = found._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("array_intersect") == 1
     assert [tuple(r) for r in found.collect()] == [(1, 2, 3)]
+
+
+def test_edges_are_not_sorted_to_meet_their_degrees(spark, capsys):
+    canonical = spark.createDataFrame([(1, 1, 2), (1, 1, 3), (1, 2, 3), (2, 4, 5)], "graph_id long, u long, v long")
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    old = spark.conf.get(limit)
+    try:
+        spark.conf.set(limit, "-1")
+        tr.orient_by_degree(canonical).explain()
+        assert "Sort" not in capsys.readouterr().out
+    finally:
+        spark.conf.set(limit, old)

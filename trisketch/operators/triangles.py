@@ -43,6 +43,9 @@ def orient_by_degree(canonical: DataFrame, by: Sequence[str] | str | None = ("gr
     # Written before the joins: read back, it is shuffled afresh like the edges,
     # and only such a join can be split where a hub's edges meet in one task.
     deg = save_table(ends.groupBy(*keys, "x").agg(F.count(F.lit(1)).alias("d")), "degrees")
+    # Each vertex is there once: if they are too many to broadcast, they are hashed, and the edges needn't be sorted.
+    if deg.count() * 8 * (len(keys) + 3) > _broadcast_limit(deg.sparkSession):
+        deg = deg.hint("shuffle_hash")
     e = (canonical
          .join(deg.select(*keys, F.col("x").alias("u"), F.col("d").alias("du")), [*keys, "u"])
          .join(deg.select(*keys, F.col("x").alias("v"), F.col("d").alias("dv")), [*keys, "v"]))
